@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -14,17 +19,27 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Streaming state and lineage cuts live there so they survive the loss of
-    any executor. There is no fallback to a machine-local folder.
+    Streaming state, stream outputs and lineage cuts live there so they
+    survive the loss of any executor. On a cluster the setting is required.
+    Only a ``local[...]`` session, where the machine's disk is the whole
+    cluster's disk, falls back to a fresh temporary folder, which is then
+    recorded as the session's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming state")
+        root = tempfile.mkdtemp(prefix="delaywatch-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
+def new_run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the checkpoint root."""
+    return f"{checkpoint_root(spark)}/delaywatch-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
 def build_session(app_name: str = "delaywatch", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings the jobs assume: UTC, AQE, no UI."""
@@ -41,3 +56,25 @@ def build_session(app_name: str = "delaywatch", master: str | None = None,
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``.
+
+    Jobs that run pandas code on executors (grouped-map state functions)
+    pickle references to this package. Where it is not installed on the
+    executors, a zip of it is added to the application once, with
+    ``addPyFile``, which copies it to every executor.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="delaywatch-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "delaywatch"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

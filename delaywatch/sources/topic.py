@@ -38,18 +38,24 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str = TOPIC,
     return reader.load()
 
 
-def read_topic_archive(spark: SparkSession, path: str, streaming: bool = False,
-                       files_per_trigger: int | None = None) -> DataFrame:
-    """Read records of the topic archived as Parquet with the Kafka source's
-    columns (``key``, ``value``, ``topic``, ``partition``, ``offset``,
-    ``timestamp``, ``timestampType``), as a batch or as a replayed stream."""
+def read_topic_archive(spark: SparkSession, folder: str, pattern: str | None = None,
+                       streaming: bool = False, files_per_trigger: int | None = None) -> DataFrame:
+    """Read records of the topic archived as Parquet files with the Kafka
+    source's columns (``key``, ``value``, ``topic``, ``partition``,
+    ``offset``, ``timestamp``, ``timestampType``), as a batch or as a
+    replayed stream. ``pattern`` selects files of ``folder`` by name; a
+    replay takes ``files_per_trigger`` files per micro-batch, oldest first."""
+    batch = spark.read.format("parquet")
+    if pattern:
+        batch = batch.option("pathGlobFilter", pattern)
     if not streaming:
-        return spark.read.parquet(path)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).format("parquet")
+        return batch.load(folder)
+    reader = spark.readStream.schema(batch.load(folder).schema).format("parquet")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.load(path)
+    return reader.load(folder)
 
 
 def topic_lines(records: DataFrame) -> DataFrame:
