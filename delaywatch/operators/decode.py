@@ -105,6 +105,41 @@ def assign_time_slots(lines: DataFrame, value: str = "value") -> DataFrame:
                         time_slot("occurred_on").alias("slot"))
 
 
+DECODED = "_decoded"
+
+
+def decode_lines(lines: DataFrame, value: str = "value", keep_value: bool = False,
+                 raw_fields: dict[str, int] | None = None) -> DataFrame:
+    """Decode every line in place, dropping nothing.
+
+    Adds a boolean ``_decoded`` (21 fields and a valid time) and the six
+    ``bus_log`` columns. Aggregations use this form and apply ``_decoded``
+    inside the aggregate: with no filter before it, the optimizer has nothing
+    to push below the decoding projection, so each cleaning expression runs
+    once per line instead of once in a filter and again in the projection.
+    """
+    f = F.col(_FIELDS)
+    keep = _passthrough(lines, () if keep_value else (value,))
+    extra = [field(f, i).alias(name) for name, i in (raw_fields or {}).items()]
+    decoded = with_fields(lines, value).select(
+        *keep,
+        *extra,
+        F.size(f).alias("_n_fields"),
+        parse_report_time(field(f, OCCURRED_ON)).alias("occurred_on"),
+        field(f, BORO).alias("boro"),
+        delay_minutes(field(f, DELAY)).alias("delay_min"),
+        field(f, REASON).alias("reason"),
+        company_key(field(f, COMPANY)).alias("company"),
+    )
+    ok = (F.col("_n_fields") == N_FIELDS) & F.col("occurred_on").isNotNull()
+    return decoded.select(
+        *keep, *[name for name in (raw_fields or {})], ok.alias(DECODED),
+        F.when(ok, F.col("occurred_on")).alias("occurred_on"),
+        "boro", "delay_min", "reason", "company",
+        time_slot(F.when(ok, F.col("occurred_on"))).alias("slot"),
+    )
+
+
 def decode_reports(lines: DataFrame, value: str = "value", keep_value: bool = False,
                    raw_fields: dict[str, int] | None = None) -> DataFrame:
     """Decode report lines into ``bus_log`` rows.

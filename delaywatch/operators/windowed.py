@@ -4,11 +4,13 @@ Each aggregate is one hash aggregation on (window, key): Spark combines rows
 map-side before the shuffle, so a borough, reason or company that holds a large
 share of all rows costs no more than any other key.
 
-``prefilter=True`` (batch) applies the report's row filter before grouping so
-it reaches the scan. ``prefilter=False`` (streams) keeps every decoded row in
-the aggregation and applies the filter inside the aggregate instead: filtered
-rows still advance the event-time watermark, as the report semantics require,
-and the optimizer has no filter to push below the watermark.
+The report's row filter is applied inside the aggregate, never before it.
+In batch jobs, whose input is every decoded line (see
+``decode.decode_lines``), this keeps the optimizer from copying the cleaning
+expressions into a pushed-down filter, so each runs once per line. On
+streams, rows the filter removes still advance the event-time watermark, as
+the report semantics require. Batch windows are computed arithmetically;
+streams use ``window()``, whose end the watermark closes.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaywatch.functions import tumbling_window
+from delaywatch.functions import tumbling_window, window_start_of
+from delaywatch.operators.decode import DECODED
 from delaywatch.operators.filters import (
     borough_report_rows,
     company_report_rows,
@@ -31,20 +34,26 @@ SCORE_TENTHS = {"mechanical": 5, "traffic": 3, "other": 2}
 HEAVY_DELAY_MIN = 30
 
 
-def _window(hours: int) -> Column:
-    return tumbling_window("occurred_on", hours).alias("window")
+def _decoded(rows: DataFrame) -> Column:
+    """Rows of :func:`decode_lines` carry a ``_decoded`` flag; ``bus_log``
+    rows are all decoded."""
+    return F.col(DECODED) if DECODED in rows.columns else F.lit(True)
 
 
-def _gated(df: DataFrame, gate: Column, prefilter: bool) -> tuple[DataFrame, Column]:
-    if prefilter:
-        return df.where(gate), F.lit(True)
-    return df, gate
+def _window(hours: int, streaming: bool) -> Column:
+    if streaming:
+        return tumbling_window("occurred_on", hours).alias("window")
+    return window_start_of("occurred_on", hours).alias("window_start")
 
 
-def borough_delay_sums(bus_log: DataFrame, hours: int = 24, prefilter: bool = True) -> DataFrame:
+def _start(rows: DataFrame) -> Column:
+    return F.col("window.start").alias("window_start") if "window" in rows.columns else F.col("window_start")
+
+
+def borough_delay_sums(rows: DataFrame, hours: int = 24, streaming: bool = False) -> DataFrame:
     """Per window and borough: ``delay_sum`` and ``n_rows`` of report rows."""
-    src, gate = _gated(bus_log, borough_report_rows(), prefilter)
-    return src.groupBy(_window(hours), "boro").agg(
+    gate = _decoded(rows) & borough_report_rows()
+    return rows.groupBy(_window(hours, streaming), "boro").agg(
         F.sum(F.when(gate, F.col("delay_min"))).alias("delay_sum"),
         F.count_if(gate).alias("n_rows"),
     )
@@ -53,60 +62,57 @@ def borough_delay_sums(bus_log: DataFrame, hours: int = 24, prefilter: bool = Tr
 def borough_averages(sums: DataFrame) -> DataFrame:
     """``window_start, boro, avg_delay`` from :func:`borough_delay_sums`."""
     return sums.where(F.col("n_rows") > 0).select(
-        F.col("window.start").alias("window_start"),
-        "boro",
-        (F.col("delay_sum") / F.col("n_rows")).alias("avg_delay"),
+        _start(sums), "boro", (F.col("delay_sum") / F.col("n_rows")).alias("avg_delay"),
     )
 
 
-def borough_delay(bus_log: DataFrame, hours: int = 24) -> DataFrame:
+def borough_delay(rows: DataFrame, hours: int = 24, streaming: bool = False) -> DataFrame:
     """Mean delay per borough in each ``hours``-hour window.
 
     Keeps rows with a valid delay (0 included), a borough that is not exactly
     '' and a time in service hours; repeated lines count each time.
     """
-    return borough_averages(borough_delay_sums(bus_log, hours, prefilter=True))
+    return borough_averages(borough_delay_sums(rows, hours, streaming))
 
 
-def reason_slot_counts(bus_log: DataFrame, hours: int = 24, prefilter: bool = True) -> DataFrame:
+def reason_slot_counts(rows: DataFrame, hours: int = 24, streaming: bool = False) -> DataFrame:
     """``window_start, reason, am_count, pm_count`` in one pass.
 
     Every reason with at least one service-hour row in the window gets a row,
     so a reason seen only in the morning still has ``pm_count = 0``. Invalid
     delays count.
     """
-    src, gate = _gated(bus_log, in_service_hours(), prefilter)
-    counts = src.groupBy(_window(hours), "reason").agg(
+    gate = _decoded(rows) & in_service_hours()
+    counts = rows.groupBy(_window(hours, streaming), "reason").agg(
         F.count_if(gate & (F.col("slot") == "AM")).alias("am_count"),
         F.count_if(gate & (F.col("slot") == "PM")).alias("pm_count"),
     )
     return counts.where(F.col("am_count") + F.col("pm_count") > 0).select(
-        F.col("window.start").alias("window_start"), "reason", "am_count", "pm_count"
+        _start(counts), "reason", "am_count", "pm_count"
     )
 
 
-def company_severity_counts(bus_log: DataFrame, hours: int = 24, prefilter: bool = True) -> DataFrame:
+def company_severity_counts(rows: DataFrame, hours: int = 24, streaming: bool = False) -> DataFrame:
     """Weighted mechanical, traffic and other counts per window and company.
 
     A row weighs 2 when its delay is over 30 minutes, else 1. Reasons match
     exactly; every other reason, '' and case variants included, is "other".
     """
-    src, gate = _gated(bus_log, company_report_rows(), prefilter)
+    gate = _decoded(rows) & company_report_rows()
     weight = F.when(F.col("delay_min") > HEAVY_DELAY_MIN, F.lit(2)).otherwise(F.lit(1)).cast("bigint")
     reason = F.col("reason")
 
     def weighted(cond: Column) -> Column:
         return F.sum(F.when(gate & cond, weight).otherwise(F.lit(0).cast("bigint")))
 
-    counts = src.groupBy(_window(hours), "company").agg(
+    counts = rows.groupBy(_window(hours, streaming), "company").agg(
         weighted(reason == MECHANICAL).alias("n_mechanical"),
         weighted(reason == TRAFFIC).alias("n_traffic"),
         weighted((reason != MECHANICAL) & (reason != TRAFFIC)).alias("n_other"),
         F.count_if(gate).alias("_n"),
     )
     return counts.where(F.col("_n") > 0).select(
-        F.col("window.start").alias("window_start"),
-        "company", "n_mechanical", "n_traffic", "n_other",
+        _start(counts), "company", "n_mechanical", "n_traffic", "n_other",
     )
 
 

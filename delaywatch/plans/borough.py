@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from delaywatch.operators import ranking, render, windowed
 from delaywatch.operators.filters import borough_report_rows
-from delaywatch.functions import tumbling_window
+from delaywatch.functions import window_start_of
+from delaywatch.operators.decode import DECODED
 from delaywatch.plans.cleaning import with_bus_log
-from delaywatch.plans.inputs import bus_log
+from delaywatch.plans.inputs import report_rows
 
 WINDOW_SIZES = (24, 168, 720)
 
@@ -23,7 +24,7 @@ def borough_delay_report(spark: SparkSession, tables_dir: str, hours: int = 24,
     With ``output_dir``, also writes the rendered report, one line per window,
     as ``outputquery1_<hours>.out`` (overwriting).
     """
-    averages = windowed.borough_delay(bus_log(spark, tables_dir), hours)
+    averages = windowed.borough_delay(report_rows(spark, tables_dir), hours)
     if output_dir:
         render.write_report(render.render_borough_report(averages),
                             os.path.join(output_dir, render.report_file_name(1, hours)))
@@ -62,21 +63,26 @@ BOROUGH_DELAY_MONTHLY_SQL = borough_delay_sql(720)
 def borough_delay_all_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Borough averages for 24, 168 and 720-hour windows in one pass.
 
-    The filtered rows are tagged with each window size (three rows out per
-    row in, no shuffle) and aggregated once on (size, window, borough).
+    Each decoded line is tagged with every window size (three rows out per
+    row in, no shuffle) and aggregated once on (size, window, borough); the
+    report filter is applied inside the aggregate.
     """
-    rows = bus_log(spark, tables_dir).where(borough_report_rows())
+    rows = report_rows(spark, tables_dir)
+    gate = F.col(DECODED) & borough_report_rows()
     sized = rows.select(
         F.explode(F.array(*[F.lit(h) for h in WINDOW_SIZES])).alias("window_hours"),
-        "occurred_on", "boro", "delay_min",
+        "occurred_on", "boro", "delay_min", gate.alias("_keep"),
     )
     ms = F.unix_millis("occurred_on")
     size_ms = F.col("window_hours").cast("bigint") * F.lit(3_600_000)
     window_start = F.timestamp_millis(ms - F.pmod(ms, size_ms))
+    keep = F.col("_keep")
     return (
         sized.groupBy("window_hours", window_start.alias("window_start"), "boro")
-        .agg((F.sum("delay_min") / F.count(F.lit(1))).alias("avg_delay"))
-        .select(F.col("window_hours").cast("int"), "window_start", "boro", "avg_delay")
+        .agg(F.sum(F.when(keep, F.col("delay_min"))).alias("_sum"), F.count_if(keep).alias("_n"))
+        .where(F.col("_n") > 0)
+        .select(F.col("window_hours").cast("int"), "window_start", "boro",
+                (F.col("_sum") / F.col("_n")).alias("avg_delay"))
     )
 
 
@@ -122,11 +128,14 @@ def approx_delay_quantiles(spark: SparkSession, tables_dir: str, hours: int = 16
     most ``n_rows / accuracy`` and small groups are exact. ``avg_delay`` is
     the exact mean for comparison.
     """
-    rows = bus_log(spark, tables_dir).where(borough_report_rows())
-    q = F.percentile_approx("delay_min", F.array(F.lit(0.5), F.lit(0.9)), accuracy)
+    rows = report_rows(spark, tables_dir)
+    gate = F.col(DECODED) & borough_report_rows()
+    kept_delay = F.when(gate, F.col("delay_min"))
+    q = F.percentile_approx(kept_delay, F.array(F.lit(0.5), F.lit(0.9)), accuracy)
     return (
-        rows.groupBy(tumbling_window("occurred_on", hours).alias("window"), "boro")
-        .agg(F.count(F.lit(1)).alias("n_rows"), q.alias("_q"))
-        .select(F.col("window.start").alias("window_start"), "boro", "n_rows",
+        rows.groupBy(window_start_of("occurred_on", hours).alias("window_start"), "boro")
+        .agg(F.count_if(gate).alias("n_rows"), q.alias("_q"))
+        .where(F.col("n_rows") > 0)
+        .select("window_start", "boro", "n_rows",
                 F.col("_q")[0].cast("bigint").alias("p50"), F.col("_q")[1].cast("bigint").alias("p90"))
     )

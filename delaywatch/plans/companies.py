@@ -7,16 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaywatch.functions import tumbling_window
+from delaywatch.functions import window_start_of
 from delaywatch.operators import ranking, render, windowed
 from delaywatch.operators import decode as dec
+from delaywatch.operators.decode import DECODED
 from delaywatch.plans.cleaning import with_bus_log, with_cleaned_lines
-from delaywatch.plans.inputs import bus_log, report_lines
+from delaywatch.plans.inputs import report_lines, report_rows
 
 
 def company_severity_counts(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
     """Weighted mechanical, traffic and other counts per company and window."""
-    return windowed.company_severity_counts(bus_log(spark, tables_dir), hours)
+    return windowed.company_severity_counts(report_rows(spark, tables_dir), hours)
 
 
 def company_severity_sql(hours: int) -> str:
@@ -103,8 +104,10 @@ def approx_distinct_companies(spark: SparkSession, tables_dir: str, hours: int =
     pairs and not to the rows, and the figure is exact (well inside the 5%
     a sketch would allow, and exact for small windows where a sketch is not).
     """
-    rows = bus_log(spark, tables_dir).where(F.col("company").isNotNull())
-    pairs = rows.select(tumbling_window("occurred_on", hours).start.alias("window_start"), "company").distinct()
+    rows = report_rows(spark, tables_dir)
+    gate = F.col(DECODED) & F.col("company").isNotNull()
+    pairs = (rows.groupBy(window_start_of("occurred_on", hours).alias("window_start"), "company")
+             .agg(F.count_if(gate).alias("_n")).where(F.col("_n") > 0))
     return pairs.groupBy("window_start").agg(F.count(F.lit(1)).alias("n_companies"))
 
 

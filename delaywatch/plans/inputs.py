@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaywatch.operators.decode import decode_bus_log
+from delaywatch.operators.decode import decode_bus_log, decode_lines
 from delaywatch.session import use_utc
 from delaywatch.sources import load_table, topic_lines
 
@@ -22,6 +22,12 @@ def bus_log(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
     return decode_bus_log(report_lines(spark, tables_dir, "line_id", *keep, "value"))
 
 
+def report_rows(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
+    """Every drop-file line decoded in place with its ``_decoded`` flag, the
+    input of the windowed reports (they apply the flag inside the aggregate)."""
+    return decode_lines(report_lines(spark, tables_dir, *keep, "value"))
+
+
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archived topic ``report_messages`` (Kafka source columns)."""
     use_utc(spark)

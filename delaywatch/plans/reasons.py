@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from delaywatch.operators import ranking, render, windowed
 from delaywatch.plans.cleaning import with_bus_log
-from delaywatch.plans.inputs import bus_log
+from delaywatch.plans.inputs import report_rows
 
 
 def reason_slot_counts(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
     """AM and PM counts per reason and window, for every reason of the window."""
-    return windowed.reason_slot_counts(bus_log(spark, tables_dir), hours)
+    return windowed.reason_slot_counts(report_rows(spark, tables_dir), hours)
 
 
 def reason_slot_counts_sql(hours: int) -> str:
@@ -35,7 +35,7 @@ def top_reasons_report(spark: SparkSession, tables_dir: str, hours: int = 24, k:
 
     With ``output_dir``, also writes ``outputquery2_<hours>.out``.
     """
-    top = ranking.top_reasons(windowed.reason_slot_counts(bus_log(spark, tables_dir), hours), k)
+    top = ranking.top_reasons(windowed.reason_slot_counts(report_rows(spark, tables_dir), hours), k)
     if output_dir:
         render.write_report(render.render_reason_report(top),
                             os.path.join(output_dir, render.report_file_name(2, hours)))

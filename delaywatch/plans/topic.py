@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaywatch.operators import dedup, render, windowed
-from delaywatch.plans.inputs import topic_bus_log, topic_records
+from delaywatch.operators.decode import decode_lines
+from delaywatch.plans.inputs import topic_records
 from delaywatch.sources import topic_lines
 
 
@@ -51,7 +52,7 @@ def backfill_borough_delay_from_topic(spark: SparkSession, tables_dir: str, hour
 
     With ``output_dir``, overwrites ``outputquery1_<hours>.out`` there.
     """
-    averages = windowed.borough_delay(topic_bus_log(spark, tables_dir), hours)
+    averages = windowed.borough_delay(decode_lines(topic_lines(topic_records(spark, tables_dir))), hours)
     if output_dir:
         render.write_report(render.render_borough_report(averages),
                             os.path.join(output_dir, render.report_file_name(1, hours)))

@@ -25,11 +25,11 @@ def closed_window_partials(bus_log: DataFrame, report: str, hours: int) -> DataF
     so rows it removes still advance the watermark.
     """
     if report == "borough":
-        return windowed.borough_averages(windowed.borough_delay_sums(bus_log, hours, prefilter=False))
+        return windowed.borough_delay(bus_log, hours, streaming=True)
     if report == "reasons":
-        return windowed.reason_slot_counts(bus_log, hours, prefilter=False)
+        return windowed.reason_slot_counts(bus_log, hours, streaming=True)
     if report == "companies":
-        return windowed.company_severity_counts(bus_log, hours, prefilter=False)
+        return windowed.company_severity_counts(bus_log, hours, streaming=True)
     raise ValueError(f"unknown report {report!r}; use borough, reasons or companies")
 
 
