@@ -10,11 +10,26 @@ from delaywatch.session import use_utc
 from delaywatch.sources import load_table, topic_lines
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table over all cores when its scan yields fewer partitions.
+
+    Decoding a line costs several regular expressions, so it is worth using
+    every core. A table stored as one large row group is read by one task;
+    it is then redistributed round-robin once, before decoding. Tables read
+    in at least as many partitions as there are cores, as on a cluster, are
+    left as they are, so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def report_lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """The ``report_lines`` table, pruned to ``columns`` (all if none)."""
     use_utc(spark)
     df = load_table(spark, tables_dir, "report_lines")
-    return df.select(*columns) if columns else df
+    return spread(df.select(*columns) if columns else df)
 
 
 def bus_log(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
@@ -31,7 +46,7 @@ def report_rows(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archived topic ``report_messages`` (Kafka source columns)."""
     use_utc(spark)
-    return load_table(spark, tables_dir, "report_messages")
+    return spread(load_table(spark, tables_dir, "report_messages"))
 
 
 def topic_bus_log(spark: SparkSession, tables_dir: str) -> DataFrame:
