@@ -189,6 +189,20 @@ def reject_counts(rejects: DataFrame) -> DataFrame:
     return rejects.groupBy("reject_reason").count()
 
 
+def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reject reason: how many non-header lines were quarantined and from
+    how many drop files, the figures a decoding run logs."""
+    rejects = quarantine_rejected_lines(spark, tables_dir)
+    return rejects.groupBy("reject_reason").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_distinct("file_name").alias("n_files"))
+
+
+REJECT_REASON_COUNTS_SQL = (
+    f"WITH q AS ({QUARANTINE_REJECTED_LINES_SQL})\n"
+    "SELECT reject_reason, count(*) AS n_lines, count(DISTINCT file_name) AS n_files FROM q GROUP BY reject_reason"
+)
+
+
 def persist_bus_log(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode all drop files once into ``bus_log`` partitioned by UTC day.
 

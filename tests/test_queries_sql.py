@@ -23,6 +23,7 @@ CASES = [
     (cleaning.known_company_reports, cleaning.KNOWN_COMPANY_REPORTS_SQL),
     (cleaning.quarantine_rejected_lines, cleaning.QUARANTINE_REJECTED_LINES_SQL),
     (cleaning.persist_bus_log, cleaning.PERSIST_BUS_LOG_SQL),
+    (cleaning.reject_reason_counts, cleaning.REJECT_REASON_COUNTS_SQL),
     (borough.borough_delay_daily, borough.BOROUGH_DELAY_DAILY_SQL),
     (borough.borough_delay_weekly, borough.BOROUGH_DELAY_WEEKLY_SQL),
     (borough.borough_delay_monthly, borough.BOROUGH_DELAY_MONTHLY_SQL),
