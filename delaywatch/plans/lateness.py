@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from delaywatch.functions import field, parse_report_time, split_fields, window_start_of
 from delaywatch.functions.fields import N_FIELDS, OCCURRED_ON
-from delaywatch.operators.decode import decode_bus_log
+from delaywatch.operators.decode import DECODED, decode_lines
 from delaywatch.operators.filters import borough_report_rows
 from delaywatch.operators.metrics import calendar_broadcast, running_aggregate
 from delaywatch.plans.inputs import report_lines
+from delaywatch.session import cut_lineage
 from delaywatch.sources import report_file_lines
 
 WATERMARK_DELAY_MS = 1000
@@ -34,9 +35,10 @@ def file_watermarks(lines: DataFrame) -> DataFrame:
     """
     f = split_fields("value")
     ts = F.when((F.size(f) == N_FIELDS) & (F.col("line_no") != 0), parse_report_time(field(f, OCCURRED_ON)))
-    files = lines.groupBy("file_name", "file_modified").agg(F.max(F.unix_millis(ts)).alias("file_max_ms"))
     day = F.floor(F.unix_millis("file_modified") / F.lit(86_400_000))
-    files = files.withColumn("_day", day)
+    # One row per file, used by every later step: written once.
+    files = cut_lineage(lines.groupBy("file_name", "file_modified").agg(
+        F.max(F.unix_millis(ts)).alias("file_max_ms")).withColumn("_day", day))
     # Global arrival position: row number within the landing day plus the
     # number of files of earlier days (a small table, one row per day).
     in_day = Window.partitionBy("_day").orderBy("file_modified", "file_name")
@@ -61,9 +63,10 @@ def late_rows_by_window(spark: SparkSession, tables_dir: str, hours: int = 24) -
     """
     lines = report_lines(spark, tables_dir, "file_name", "file_modified", "line_no", "value")
     thresholds = file_watermarks(lines)
-    rows = decode_bus_log(report_file_lines(lines).select("file_name", "value")).where(borough_report_rows())
-    per_file_window = rows.groupBy("file_name", window_start_of("occurred_on", hours).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n"))
+    rows = decode_lines(report_file_lines(lines).select("file_name", "value"))
+    keep = F.col(DECODED) & borough_report_rows()
+    per_file_window = (rows.groupBy("file_name", window_start_of("occurred_on", hours).alias("window_start"))
+                       .agg(F.count_if(keep).alias("n")).where(F.col("n") > 0))
     end_ms = F.unix_millis("window_start") + F.lit(int(hours) * 3_600_000)
     late = per_file_window.join(thresholds, "file_name").where(end_ms <= F.col("late_before_ms"))
     return late.groupBy("window_start").agg(

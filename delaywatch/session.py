@@ -25,16 +25,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster's disk, falls back to a fresh temporary folder, which is then
     recorded as the session's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming state")
         root = tempfile.mkdtemp(prefix="delaywatch-checkpoints-")
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def cut_lineage(df):
+    """Materialize a small intermediate table in the shared checkpoint folder.
+
+    Later steps that use it several times read the written files instead of
+    recomputing it from the source, and a lost executor does not send the
+    job back to the scan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/delaywatch-runs/{job}-{uuid.uuid4().hex[:12]}"
