@@ -43,14 +43,16 @@ def read_topic_archive(spark: SparkSession, folder: str, pattern: str | None = N
     """Read records of the topic archived as Parquet files with the Kafka
     source's columns (``key``, ``value``, ``topic``, ``partition``,
     ``offset``, ``timestamp``, ``timestampType``), as a batch or as a
-    replayed stream. ``pattern`` selects files of ``folder`` by name; a
-    replay takes ``files_per_trigger`` files per micro-batch, oldest first."""
-    batch = spark.read.format("parquet")
+    replayed stream. Files in subfolders are included; ``pattern`` selects
+    files by name; a replay takes ``files_per_trigger`` files per
+    micro-batch, oldest first."""
+    batch = spark.read.format("parquet").option("recursiveFileLookup", "true")
     if pattern:
         batch = batch.option("pathGlobFilter", pattern)
     if not streaming:
         return batch.load(folder)
-    reader = spark.readStream.schema(batch.load(folder).schema).format("parquet")
+    reader = (spark.readStream.schema(batch.load(folder).schema).format("parquet")
+              .option("recursiveFileLookup", "true"))
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if files_per_trigger:
