@@ -71,11 +71,12 @@ def render_reason_report(top: DataFrame) -> DataFrame:
     )
 
 
-def render_latency_report(latency: DataFrame) -> DataFrame:
-    """``start; latency_ms``."""
+def render_latency_report(latency: DataFrame, separator: str = "; ") -> DataFrame:
+    """``start; latency_ms`` (borough report); the company report's latency
+    lines use ``separator=";"``."""
     return latency.select(
         "window_start",
-        F.concat(minute_label("window_start"), F.lit("; "), F.col("latency_ms").cast("string")).alias("line"),
+        F.concat(minute_label("window_start"), F.lit(separator), F.col("latency_ms").cast("string")).alias("line"),
     )
 
 

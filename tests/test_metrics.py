@@ -59,3 +59,10 @@ def test_window_latency_uses_supplied_clock(spark):
                                  "window_start TIMESTAMP, emit_ts TIMESTAMP")
     got = metrics.window_latency(metrics.contributing_rows(rows, emit, 24)).collect()
     assert [(r.window_start, r.latency_ms) for r in got] == [(T0, 120_250)]
+
+
+def test_latency_lines(spark):
+    from delaywatch.operators import render
+    df = spark.createDataFrame([(dt.datetime(2015, 8, 3), 5210)], "window_start TIMESTAMP, latency_ms BIGINT")
+    assert render.render_latency_report(df).first().line == "2015-08-03T00:00; 5210"
+    assert render.render_latency_report(df, separator=";").first().line == "2015-08-03T00:00;5210"
