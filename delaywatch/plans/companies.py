@@ -96,6 +96,15 @@ def render_company_report(spark: SparkSession, tables_dir: str, hours: int = 24,
     return lines
 
 
+# DuckDB: the daily company report lines; scores are exact tenths, which
+# print the same in both engines.
+RENDER_COMPANY_REPORT_SQL = (
+    f"WITH t AS ({TOP_COMPANIES_DAILY_SQL})\n"
+    "SELECT window_start, strftime(window_start, '%Y-%m-%dT%H:%M') || "
+    "string_agg(', ' || company || ', ' || score::VARCHAR, '' ORDER BY rank) AS line FROM t GROUP BY window_start"
+)
+
+
 def approx_distinct_companies(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
     """Number of distinct companies reporting in each window.
 

@@ -37,6 +37,7 @@ CASES = [
     (companies.company_scores, companies.COMPANY_SCORES_SQL),
     (companies.top_companies_daily, companies.TOP_COMPANIES_DAILY_SQL),
     (companies.top_companies_weekly, companies.TOP_COMPANIES_WEEKLY_SQL),
+    (companies.render_company_report, companies.RENDER_COMPANY_REPORT_SQL),
     (companies.approx_distinct_companies, companies.APPROX_DISTINCT_COMPANIES_SQL),
     (companies.company_name_variants, companies.COMPANY_NAME_VARIANTS_SQL),
     (quality.filter_funnel_counts, quality.FILTER_FUNNEL_COUNTS_SQL),
