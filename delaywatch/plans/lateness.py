@@ -35,20 +35,22 @@ def file_watermarks(lines: DataFrame) -> DataFrame:
     """
     f = split_fields("value")
     ts = F.when((F.size(f) == N_FIELDS) & (F.col("line_no") != 0), parse_report_time(field(f, OCCURRED_ON)))
-    day = F.floor(F.unix_millis("file_modified") / F.lit(86_400_000))
+    # Files are numbered within landing hours, so even a day that receives a
+    # large share of all files is spread over many tasks.
+    hour = F.floor(F.unix_millis("file_modified") / F.lit(3_600_000))
     # One row per file, used by every later step: written once.
     files = cut_lineage(lines.groupBy("file_name", "file_modified").agg(
-        F.max(F.unix_millis(ts)).alias("file_max_ms")).withColumn("_day", day))
-    # Global arrival position: row number within the landing day plus the
-    # number of files of earlier days (a small table, one row per day).
-    in_day = Window.partitionBy("_day").orderBy("file_modified", "file_name")
-    files = files.withColumn("_rn", F.row_number().over(in_day))
-    per_day = files.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select("_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    files = files.join(calendar_broadcast(offsets), "_day").withColumn("pos", F.col("_offset") + F.col("_rn"))
-    seen = running_aggregate(files.select("pos", "_day", "file_max_ms"), "pos", "file_max_ms", "seen_max_ms",
-                             F.col("_day"), "max")
+        F.max(F.unix_millis(ts)).alias("file_max_ms")).withColumn("_hour", hour))
+    # Global arrival position: row number within the landing hour plus the
+    # number of files of earlier hours (one row per hour of the span).
+    in_hour = Window.partitionBy("_hour").orderBy("file_modified", "file_name")
+    files = files.withColumn("_rn", F.row_number().over(in_hour))
+    per_hour = files.groupBy("_hour").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_hour.select("_hour", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    files = files.join(calendar_broadcast(offsets), "_hour").withColumn("pos", F.col("_offset") + F.col("_rn"))
+    seen = running_aggregate(files.select("pos", "_hour", "file_max_ms"), "pos", "file_max_ms", "seen_max_ms",
+                             F.col("_hour"), "max")
     two_back = seen.select((F.col("pos") + 2).alias("pos"),
                            (F.col("seen_max_ms") - WATERMARK_DELAY_MS).alias("late_before_ms"))
     return files.select("file_name", "pos").join(two_back, "pos", "left")

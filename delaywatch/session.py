@@ -75,15 +75,15 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers of ``spark``.
+    """Make this package importable by the Python workers of a local session.
 
     Jobs that run pandas code on executors (grouped-map state functions)
-    pickle references to this package. Where it is not installed on the
-    executors, a zip of it is added to the application once, with
-    ``addPyFile``, which copies it to every executor.
+    pickle references to this package. On a cluster it is installed on the
+    executors or passed with ``--py-files``; in a ``local[...]`` session a
+    zip of it is added once with ``addPyFile``.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     staging = tempfile.mkdtemp(prefix="delaywatch-pyfiles-")
