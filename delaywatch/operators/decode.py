@@ -191,8 +191,9 @@ def rejected_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     Together with :func:`decode_reports` this holds each input line once.
     """
     f = split_fields(value)
-    n_fields = F.size(f).cast("int")
-    time_ok = parse_report_time(field(f, OCCURRED_ON)).isNotNull()
+    # A missing line has no fields at all.
+    n_fields = F.coalesce(F.size(f), F.lit(0)).cast("int")
+    time_ok = F.coalesce(parse_report_time(field(f, OCCURRED_ON)).isNotNull(), F.lit(False))
     return (
         lines.withColumn("n_fields", n_fields)
         .where((F.col("n_fields") != N_FIELDS) | ~time_ok)

@@ -178,8 +178,9 @@ def quarantine_rejected_lines(spark: SparkSession, tables_dir: str,
 
 
 QUARANTINE_REJECTED_LINES_SQL = with_bus_log(
-    "SELECT line_id, file_name, line_no, value, len(string_split(value, ';'))::INTEGER AS n_fields, "
-    "CASE WHEN len(string_split(value, ';')) <> 21 THEN 'field_count' ELSE 'bad_time' END AS reject_reason "
+    "SELECT line_id, file_name, line_no, value, coalesce(len(string_split(value, ';')), 0)::INTEGER AS n_fields, "
+    "CASE WHEN coalesce(len(string_split(value, ';')), 0) <> 21 THEN 'field_count' ELSE 'bad_time' END "
+    "AS reject_reason "
     "FROM report_lines WHERE line_no <> 0 AND line_id NOT IN (SELECT line_id FROM bus_log)"
 )
 

@@ -145,6 +145,12 @@ def test_line_shape(spark):
     assert reasons == {1: (20, "field_count"), 2: (22, "field_count"), 3: (21, "bad_time")}
 
 
+def test_missing_line_is_quarantined(spark):
+    df = spark.createDataFrame([(1, None), (2, make_line())], "line_id BIGINT, value STRING")
+    assert [r.line_id for r in dec.decode_bus_log(df).collect()] == [2]
+    assert [(r.line_id, r.n_fields, r.reject_reason) for r in dec.rejected_lines(df).collect()] == [(1, 0, "field_count")]
+
+
 def test_decode_columns(spark):
     df = spark.createDataFrame([(7, make_line(company="ACME (B2)", delay="1 hr", boro="Queens "))],
                                "line_id BIGINT, value STRING")

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from delaywatch.operators import ranking, render, windowed
 from delaywatch.operators.decode import decode_bus_log
@@ -83,3 +84,24 @@ def test_rendered_numbers(spark):
     rows = spark.createDataFrame([(dt.datetime(2015, 9, 1), "Q", 2.4e7), (dt.datetime(2015, 9, 1), "R", 1e-4)],
                                  "window_start TIMESTAMP, boro STRING, avg_delay DOUBLE")
     assert _lines(render.render_borough_report(rows)) == ["2015-09-01T00:00, Q, 2.4E7, R, 1.0E-4"]
+
+
+def test_results_ignore_order_and_partitioning(spark):
+    # Golden rows repeated, plus odd lines: short, wrong time, 22 fields.
+    lines = [make_line(reason=r, time=t, boro=b, company=c, delay=d) for t, r, b, c, d in GOLDEN] * 3
+    lines += ["x;y", make_line(time="2015-09-01T25:00:00.000"), make_line() + ";extra"]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id BIGINT, value STRING")
+
+    def results(frame):
+        rows = decode_bus_log(frame)
+        return (
+            sorted(map(tuple, windowed.borough_delay(rows, 24).collect())),
+            sorted(map(tuple, ranking.top_reasons(windowed.reason_slot_counts(rows, 24)).collect())),
+            sorted(map(tuple, ranking.top_companies(
+                windowed.company_scores(windowed.company_severity_counts(rows, 24))).collect())),
+        )
+
+    expected = results(df)
+    assert results(df.repartition(5)) == expected
+    assert results(df.orderBy(F.desc("line_id")).coalesce(1)) == expected
+    assert results(df.repartition(3, "value")) == expected
