@@ -15,7 +15,7 @@ from delaywatch.sources import report_file_lines
 # DuckDB: every line of report_lines with 21 fields, with its raw and cleaned
 # fields (occurred_on is NULL where the time is invalid).
 CLEANED_LINES_SQL = r"""
-SELECT line_id, value, report_id, reason, boro, delay_text, company_text, t, occurred_on,
+SELECT line_id, file_modified, value, report_id, reason, boro, delay_text, company_text, t, occurred_on, updated_at,
   CASE WHEN ms >= 18000000 AND ms < 43200000 THEN 'AM'
        WHEN ms >= 43200000 AND ms <= 68400000 THEN 'PM' END AS slot,
   month_min,
@@ -33,13 +33,15 @@ FROM (
       ['gen', 'feb', 'mar', 'apr', 'mag', 'giu', 'lug', 'ago', 'set', 'ott', 'nov', 'dic'],
       split_part(t, '-', 1)), 0), 0)::BIGINT AS month_min
   FROM (
-    SELECT line_id, value, f[2] AS report_id, f[6] AS reason, f[10] AS boro,
+    SELECT line_id, file_modified, value, f[2] AS report_id, f[6] AS reason, f[10] AS boro,
       f[12] AS delay_text, f[11] AS company_text,
       CASE WHEN regexp_full_match(f[8], '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}')
            THEN try_strptime(f[8], '%Y-%m-%dT%H:%M:%S.%g') END AS occurred_on,
+      CASE WHEN regexp_full_match(f[19], '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}')
+           THEN try_strptime(f[19], '%Y-%m-%dT%H:%M:%S.%g') END AS updated_at,
       lower(regexp_replace(f[12], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS t,
       regexp_replace(f[11], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS cs
-    FROM (SELECT line_id, value, string_split(value, ';') AS f FROM report_lines)
+    FROM (SELECT line_id, file_modified, value, string_split(value, ';') AS f FROM report_lines)
     WHERE len(f) = 21
   )
 )

@@ -83,14 +83,14 @@ FILTER_FUNNEL_COUNTS_SQL = with_bus_log(
 
 def delay_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw delay texts that gave no minutes, with counts and first/last times."""
-    rows = dec.decode_reports(report_lines(spark, tables_dir, "value"),
-                              raw_fields={"delay_text": DELAY})
+    rows = dec.decode_lines(report_lines(spark, tables_dir, "value"), raw_fields={"delay_text": DELAY})
+    failed = F.col(dec.DECODED) & F.col("delay_min").isNull()
     return (
-        rows.where(F.col("delay_min").isNull())
-        .groupBy("delay_text")
-        .agg(F.count(F.lit(1)).alias("n_lines"),
-             F.min("occurred_on").alias("first_seen"),
-             F.max("occurred_on").alias("last_seen"))
+        rows.groupBy("delay_text")
+        .agg(F.count_if(failed).alias("n_lines"),
+             F.min(F.when(failed, F.col("occurred_on"))).alias("first_seen"),
+             F.max(F.when(failed, F.col("occurred_on"))).alias("last_seen"))
+        .where(F.col("n_lines") > 0)
     )
 
 
@@ -137,6 +137,31 @@ REPORT_REVISION_COUNTS_SQL = with_bus_log(
 )
 
 
+def report_versions(lines: DataFrame) -> DataFrame:
+    """Decoded lines as versions: ``report_id``, ``updated_at``,
+    ``file_modified``, ``line_id`` and the six ``bus_log`` columns."""
+    return dec.with_report_version(lines.select("line_id", "file_modified", "value")).drop("value")
+
+
+def upsert_batch(spark: SparkSession, incoming: DataFrame, output_path: str,
+                 current_path: str | None = None) -> DataFrame:
+    """Merge a batch of drop-file lines into the current-version table.
+
+    Reads the current snapshot at ``current_path`` (none for the first batch),
+    keeps per report the newer of the stored and incoming versions, inserts
+    unseen report ids, and writes the result as the next snapshot at
+    ``output_path``. Snapshots are never overwritten in place, so a failed run
+    leaves the current one intact and can simply be repeated.
+    """
+    versions = report_versions(incoming)
+    if current_path:
+        versions = dedup.merge_versions(spark.read.parquet(current_path).select(*versions.columns), versions)
+    else:
+        versions = dedup.current_versions(versions)
+    versions.write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def upsert_bus_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per report number: the latest revision wins.
 
@@ -145,5 +170,15 @@ def upsert_bus_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     applies batch by batch (:func:`delaywatch.operators.dedup.merge_versions`)
     and gives the same table in any order.
     """
-    rows = dec.with_report_version(report_lines(spark, tables_dir, "line_id", "file_modified", "value"))
-    return dedup.current_versions(rows.drop("value")).select(*dedup.VERSION_COLUMNS)
+    rows = report_versions(report_lines(spark, tables_dir, "line_id", "file_modified", "value"))
+    return dedup.current_versions(rows).select(*dedup.VERSION_COLUMNS)
+
+
+# DuckDB: the latest decoded version of each report.
+UPSERT_BUS_LOG_SQL = (
+    "WITH cleaned AS (" + CLEANED_LINES_SQL + ")\n"
+    "SELECT report_id, line_id, updated_at, occurred_on, boro, delay_min, reason, company, slot FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY report_id "
+    "ORDER BY updated_at DESC NULLS LAST, file_modified DESC, line_id DESC) AS rn "
+    "FROM cleaned WHERE occurred_on IS NOT NULL) WHERE rn = 1"
+)

@@ -95,3 +95,21 @@ def test_drop_files_read_back_exactly(spark, sf0001, tmp_path):
     want = sorted((r["file_name"], r["line_no"], r["value"]) for r in table)
     assert got == want
     assert report_file_lines(read).count() == sum(1 for r in table if r["line_no"] != 0)
+
+
+def test_upsert_batches_into_snapshots(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    from delaywatch.plans import quality
+    from delaywatch.plans.inputs import report_lines
+    lines = report_lines(spark, sf001, "line_id", "file_name", "file_modified", "value")
+    files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    # Later files first, in three batches, to show order does not matter.
+    batches = [files[i::3] for i in (2, 0, 1)]
+    current = None
+    for i, names in enumerate(batches):
+        path = str(tmp_path / f"snapshot-{i}")
+        quality.upsert_batch(spark, lines.where(F.col("file_name").isin(names)), path, current)
+        current = path
+    final = spark.read.parquet(current).select(*quality.dedup.VERSION_COLUMNS)
+    expected = quality.upsert_bus_log(spark, sf001)
+    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, expected.collect()))

@@ -44,6 +44,7 @@ CASES = [
     (quality.delay_parse_failures, quality.DELAY_PARSE_FAILURES_SQL),
     (quality.repeated_lines, quality.REPEATED_LINES_SQL),
     (quality.report_revision_counts, quality.REPORT_REVISION_COUNTS_SQL),
+    (quality.upsert_bus_log, quality.UPSERT_BUS_LOG_SQL),
     (topic.kafka_offset_ranges, topic.KAFKA_OFFSET_RANGES_SQL),
 ]
 
