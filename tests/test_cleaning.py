@@ -23,7 +23,7 @@ def java_trim(s):
 
 
 def brute_delay(text):
-    """The delay rule written out directly, as the reference for the tests."""
+    """The delay rule written out directly in Python, to check the Spark expression against."""
     t = java_trim(text).lower()
     if t == "":
         return 0

@@ -1,4 +1,4 @@
-"""Batch queries over the sf0.01 tables against their DuckDB reference SQL."""
+"""Batch queries over the sf0.01 tables against DuckDB SQL stating their expected result."""
 
 import math
 import os
