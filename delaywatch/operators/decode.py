@@ -8,6 +8,8 @@ lines or NULLs, never a failed job.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -140,6 +142,9 @@ def decode_lines(lines: DataFrame, value: str = "value", keep_value: bool = Fals
     )
 
 
+_OBSERVED = itertools.count()
+
+
 def decode_reports(lines: DataFrame, value: str = "value", keep_value: bool = False,
                    raw_fields: dict[str, int] | None = None) -> DataFrame:
     """Decode report lines into ``bus_log`` rows.
@@ -149,25 +154,20 @@ def decode_reports(lines: DataFrame, value: str = "value", keep_value: bool = Fa
     ``keep_value``), followed by ``occurred_on``, ``boro`` (verbatim),
     ``delay_min``, ``reason`` (verbatim), ``company`` and ``slot``.
     ``raw_fields`` maps extra output names to raw field positions.
+
+    The lines read and decoded are reported as observed metrics
+    (``decoded_lines_<n>``: ``n_lines``, ``n_decoded``). The metric node also
+    keeps the optimizer from pushing this filter, or any filter a caller adds
+    on the decoded columns, below the decoding, where every cleaning
+    expression would be copied into the filter and run twice.
     """
-    f = F.col(_FIELDS)
-    keep = _passthrough(lines, () if keep_value else (value,))
-    extra = [field(f, i).alias(name) for name, i in (raw_fields or {}).items()]
-    decoded = (
-        with_fields(lines, value)
-        .where(F.size(f) == N_FIELDS)
-        .select(
-            *keep,
-            *extra,
-            parse_report_time(field(f, OCCURRED_ON)).alias("occurred_on"),
-            field(f, BORO).alias("boro"),
-            delay_minutes(field(f, DELAY)).alias("delay_min"),
-            field(f, REASON).alias("reason"),
-            company_key(field(f, COMPANY)).alias("company"),
-        )
-        .where(F.col("occurred_on").isNotNull())
+    decoded = decode_lines(lines, value, keep_value, raw_fields)
+    observed = decoded.observe(
+        f"decoded_lines_{next(_OBSERVED)}",
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col(DECODED)).alias("n_decoded"),
     )
-    return decoded.withColumn("slot", time_slot("occurred_on"))
+    return observed.where(F.col(DECODED)).drop(DECODED)
 
 
 def decode_bus_log(lines: DataFrame, value: str = "value") -> DataFrame:
