@@ -18,6 +18,13 @@ DEFAULT_K = {"borough": None, "reasons": 3, "companies": 5}
 REPORT_NUMBER = {"borough": 1, "reasons": 2, "companies": 3}
 
 
+def with_event_time(bus_log: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Event time for a stream of ``bus_log`` rows: the watermark trails the
+    largest ``occurred_on`` seen so far by ``delay``. It is set on every
+    decoded row, before any report filter."""
+    return bus_log.withWatermark("occurred_on", delay)
+
+
 def closed_window_partials(bus_log: DataFrame, report: str, hours: int) -> DataFrame:
     """The per-(window, key) aggregate of ``report`` on a watermarked stream.
 
@@ -96,7 +103,7 @@ def start_report_stream(lines: DataFrame, report: str, hours: int, output_dir: s
     stopped.
     """
     spark = lines.sparkSession
-    bus_log = decode_bus_log(lines.select("value")).withWatermark("occurred_on", watermark_delay)
+    bus_log = with_event_time(decode_bus_log(lines.select("value")), watermark_delay)
     partials = closed_window_partials(bus_log, report, hours)
     writer = (
         partials.writeStream.outputMode("append")
