@@ -6,7 +6,7 @@ import time
 import pytest
 
 from delaywatch.streaming import files as fs
-from delaywatch.streaming.reports import read_report_lines, run_report_stream
+from delaywatch.streaming.reports import read_report_lines
 from tests.conftest import make_line
 from tests.test_reports_golden import GOLDEN
 

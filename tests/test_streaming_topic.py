@@ -4,7 +4,6 @@ import datetime as dt
 import os
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from delaywatch.sources import read_topic_archive, topic_lines
 from delaywatch.streaming import heavy_hitters, latency, reports

@@ -1,7 +1,6 @@
 """Topic records, redeliveries, report revisions."""
 
 import datetime as dt
-import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
