@@ -6,6 +6,12 @@ back to ``capacity`` counters subtracts the (capacity + 1)-th largest count
 from all of them (the mergeable form of the Misra-Gries summary), so every
 estimate is at most the true count and falls short of it by at most
 N / (capacity + 1) for a slot with N rows.
+
+A window's summary is split into groups by a hash of the reason, so the rows
+of a busy window are counted by several tasks; every reason belongs to one
+group, so the bound holds per reason. When the watermark passes the window's
+end, each group hands over its counters once and the window is ranked with
+the batch ranking.
 """
 
 from __future__ import annotations
@@ -22,11 +28,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from delaywatch.functions import tumbling_window
 from delaywatch.operators.decode import decode_bus_log
 from delaywatch.session import new_run_dir, ship_package
-from delaywatch.streaming.reports import WATERMARK_DELAY
+from delaywatch.streaming.reports import EpochWriter, read_report_output, with_event_time
 from delaywatch.streaming.topic import topic_line_stream
 
 DEFAULT_CAPACITY = 1000
-OUTPUT_SCHEMA = "window_start TIMESTAMP, slot STRING, rank INT, reason STRING, n_events BIGINT"
+# Each window's summary is split over this many groups by a hash of the
+# reason, so a window holding a large share of the rows is spread over as
+# many tasks. A reason always falls in the same group.
+DEFAULT_SALTS = 16
+COUNTER_SCHEMA = "window_start TIMESTAMP, slot STRING, reason STRING, n_events BIGINT"
 STATE_SCHEMA = ("am_reasons ARRAY<STRING>, am_counts ARRAY<BIGINT>, "
                 "pm_reasons ARRAY<STRING>, pm_counts ARRAY<BIGINT>")
 
@@ -42,16 +52,7 @@ def merge_counters(counters: dict[str, int], batch: dict[str, int], capacity: in
     return {r: n - cut for r, n in merged.items() if n > cut}
 
 
-def top_of(own: dict[str, int], other: dict[str, int], k: int) -> list[tuple[str, int]]:
-    """Top ``k`` by estimated count, ties by reason. Reasons known only from
-    the other slot enter with a count of 0, as every reason of a window
-    enters both rankings."""
-    candidates = dict.fromkeys(other, 0)
-    candidates.update(own)
-    return sorted(candidates.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
-
-
-def _summary_update(capacity: int, k: int):
+def _summary_update(capacity: int):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         window = key[0]
         if state.exists:
@@ -60,11 +61,11 @@ def _summary_update(capacity: int, k: int):
         else:
             am, pm = {}, {}
         if state.hasTimedOut:
+            # The window has closed: hand over this group's counters.
             state.remove()
-            rows = [(window["start"], slot, rank, reason, n)
-                    for slot, own, other in (("AM", am, pm), ("PM", pm, am))
-                    for rank, (reason, n) in enumerate(top_of(own, other, k), start=1)]
-            yield pd.DataFrame(rows, columns=["window_start", "slot", "rank", "reason", "n_events"])
+            rows = [(window["start"], slot, reason, n)
+                    for slot, counters in (("AM", am), ("PM", pm)) for reason, n in counters.items()]
+            yield pd.DataFrame(rows, columns=["window_start", "slot", "reason", "n_events"])
             return
         for pdf in batches:
             in_hours = pdf[pdf["slot"].notna()]
@@ -76,35 +77,53 @@ def _summary_update(capacity: int, k: int):
         state.update((list(am), list(am.values()), list(pm), list(pm.values())))
         end_ms = int(pd.Timestamp(window["end"]).value // 1_000_000)
         state.setTimeoutTimestamp(max(end_ms - 1, state.getCurrentWatermarkMs()))
-        yield pd.DataFrame([], columns=["window_start", "slot", "rank", "reason", "n_events"])
+        yield pd.DataFrame([], columns=["window_start", "slot", "reason", "n_events"])
     return update
 
 
-def approx_top_reasons(bus_log: DataFrame, hours: int = 24, k: int = 3,
-                       capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """Streaming approximate top ``k`` reasons per slot and closed window.
+def window_counters(bus_log: DataFrame, hours: int = 24, capacity: int = DEFAULT_CAPACITY,
+                    salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Streaming Misra-Gries counters per slot of each closed window.
 
     ``bus_log`` must carry a watermark on ``occurred_on``. Only the window
-    struct, slot and reason reach the stateful step, so rows are late exactly
-    when their window has closed; rows outside service hours still move the
-    watermark.
+    struct, slot, reason and the salt reach the stateful step, so rows are
+    late exactly when their window has closed; rows outside service hours
+    still move the watermark. Each (window, salt) group keeps at most
+    ``capacity`` counters per slot.
     """
     ship_package(bus_log.sparkSession)
-    rows = bus_log.select(tumbling_window("occurred_on", hours).alias("window"), "slot", "reason")
-    return rows.groupBy("window").applyInPandasWithState(
-        _summary_update(capacity, k), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+    rows = bus_log.select(
+        tumbling_window("occurred_on", hours).alias("window"),
+        F.pmod(F.xxhash64("reason"), F.lit(int(salts))).alias("salt"),
+        "slot", "reason",
+    )
+    return rows.groupBy("window", "salt").applyInPandasWithState(
+        _summary_update(capacity), COUNTER_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
 
 
+def counters_as_slot_counts(counters: DataFrame) -> DataFrame:
+    """Counters of all groups of a window as ``window_start, reason,
+    am_count, pm_count``; a reason counted in one slot only gets 0 in the
+    other, so it still enters both rankings."""
+    return counters.groupBy("window_start", "reason").agg(
+        F.sum(F.when(F.col("slot") == "AM", F.col("n_events")).otherwise(F.lit(0))).cast("bigint").alias("am_count"),
+        F.sum(F.when(F.col("slot") == "PM", F.col("n_events")).otherwise(F.lit(0))).cast("bigint").alias("pm_count"),
+    )
+
+
 def start_approx_top_reasons(lines: DataFrame, output_dir: str, checkpoint_dir: str, hours: int = 24,
-                             capacity: int = DEFAULT_CAPACITY) -> StreamingQuery:
-    """Run :func:`approx_top_reasons` over report lines into a Parquet sink
-    (exactly once through the sink's log and the checkpoint)."""
-    bus_log = decode_bus_log(lines.select("value")).withWatermark("occurred_on", WATERMARK_DELAY)
+                             capacity: int = DEFAULT_CAPACITY, salts: int = DEFAULT_SALTS,
+                             k: int = 3) -> StreamingQuery:
+    """Run the bounded top-reasons report over report lines. Closed windows'
+    counters are ranked in ``foreachBatch`` with the batch ranking and written
+    per epoch (see :class:`~delaywatch.streaming.reports.EpochWriter`)."""
+    bus_log = with_event_time(decode_bus_log(lines.select("value")))
+    writer = EpochWriter("reasons", output_dir, k, prepare=counters_as_slot_counts)
     return (
-        approx_top_reasons(bus_log, hours, capacity=capacity)
-        .writeStream.outputMode("append").format("parquet")
-        .option("path", output_dir).option("checkpointLocation", checkpoint_dir)
+        window_counters(bus_log, hours, capacity, salts)
+        .writeStream.outputMode("append").foreachBatch(writer)
+        .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True).start()
     )
 
@@ -116,5 +135,4 @@ def approx_top_reasons_stream(spark: SparkSession, tables_dir: str, run_dir: str
     query = start_approx_top_reasons(topic_line_stream(spark, tables_dir), os.path.join(run_dir, "output"),
                                      os.path.join(run_dir, "checkpoint"), hours, capacity)
     query.awaitTermination()
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(os.path.join(run_dir, "output")).select(
-        "window_start", "slot", F.col("rank").cast("int"), "reason", "n_events")
+    return read_report_output(spark, os.path.join(run_dir, "output"), "reasons")

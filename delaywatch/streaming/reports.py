@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,7 @@ class EpochWriter:
     report: str
     output_dir: str
     k: int | None = None
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         # The closed windows of one micro-batch are few; keep them so that the
@@ -76,7 +78,8 @@ class EpochWriter:
         try:
             if closed.isEmpty():
                 return
-            rows = finish_windows(closed, self.report, self.k)
+            windows = self.prepare(closed) if self.prepare else closed
+            rows = finish_windows(windows, self.report, self.k)
             rows.write.mode("overwrite").parquet(os.path.join(self.output_dir, "rows", f"epoch={epoch_id}"))
             lines = render_windows(rows, self.report)
             (lines.coalesce(1).sortWithinPartitions("window_start").select("line")

@@ -3,7 +3,10 @@
 import random
 from collections import Counter
 
-from delaywatch.streaming.heavy_hitters import merge_counters, top_of
+import datetime as dt
+
+from delaywatch.operators import ranking
+from delaywatch.streaming.heavy_hitters import counters_as_slot_counts, merge_counters
 
 
 def test_summary_error_bounds():
@@ -30,5 +33,15 @@ def test_exact_when_few_reasons():
     summary = merge_counters({}, {"a": 3, "b": 1}, 10)
     summary = merge_counters(summary, {"b": 4, "c": 2}, 10)
     assert summary == {"a": 3, "b": 5, "c": 2}
-    assert top_of(summary, {"d": 7}, 3) == [("b", 5), ("a", 3), ("c", 2)]
-    assert top_of({"a": 1}, {"z": 4, "b": 2}, 3) == [("a", 1), ("b", 0), ("z", 0)]
+
+
+def test_counters_rank_like_the_batch_report(spark):
+    w = dt.datetime(2015, 9, 1)
+    counters = spark.createDataFrame(
+        [(w, "AM", "a", 1), (w, "PM", "z", 4), (w, "PM", "b", 2), (w, "AM", "c", 5)],
+        "window_start TIMESTAMP, slot STRING, reason STRING, n_events BIGINT")
+    top = ranking.top_reasons(counters_as_slot_counts(counters), 3).collect()
+    got = sorted((r.slot, r.rank, r.reason, r.n_events) for r in top)
+    # A reason counted in one slot only still enters the other slot's list with 0.
+    assert got == [("AM", 1, "c", 5), ("AM", 2, "a", 1), ("AM", 3, "b", 0),
+                   ("PM", 1, "z", 4), ("PM", 2, "b", 2), ("PM", 3, "a", 0)]

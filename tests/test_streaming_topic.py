@@ -53,21 +53,22 @@ def test_bounded_heavy_hitters_stay_within_bounds(spark, tmp_path):
     batches = [[_row(1, 6 + (i % 5), 5, reason=r) for i, r in enumerate(reasons[j:j + 12])] for j in range(0, 60, 12)]
     batches.append([_row(3, 6, 5)])
     _write_batches(spark, folder, batches)
-    run = str(tmp_path / "run")
-    query = heavy_hitters.start_approx_top_reasons(_lines(spark, folder), os.path.join(run, "out"),
-                                                   os.path.join(run, "ck"), 24, capacity=3)
-    query.awaitTermination()
-    got = spark.read.parquet(os.path.join(run, "out")).collect()
     true = Counter(reasons)
     n = len(reasons)
-    am = [r for r in got if r.slot == "AM"]
-    assert [r.rank for r in am] and sorted(r.rank for r in am) == [1, 2, 3]
     exact_third = sorted(true.values(), reverse=True)[2]
-    for r in am:
-        assert r.n_events <= true[r.reason]
-        assert r.n_events >= true[r.reason] - n / 4
-        assert true[r.reason] >= exact_third - n / 2
-    assert [r.reason for r in am if r.rank == 1] == ["Heavy Traffic"]
+    for salts in (1, 4):
+        run = str(tmp_path / f"run-{salts}")
+        query = heavy_hitters.start_approx_top_reasons(_lines(spark, folder), os.path.join(run, "out"),
+                                                       os.path.join(run, "ck"), 24, capacity=3, salts=salts)
+        query.awaitTermination()
+        got = reports.read_report_output(spark, os.path.join(run, "out"), "reasons").collect()
+        am = [r for r in got if r.slot == "AM"]
+        assert sorted(r.rank for r in am) == [1, 2, 3]
+        for r in am:
+            assert r.n_events <= true[r.reason]
+            assert r.n_events >= true[r.reason] - n / 4
+            assert true[r.reason] >= exact_third - n / 2
+        assert [r.reason for r in am if r.rank == 1] == ["Heavy Traffic"]
 
 
 def test_live_latency_is_measured_per_emitted_window(spark, tmp_path):
