@@ -8,9 +8,11 @@ lines or NULLs, never a failed job.
 
 from __future__ import annotations
 
+import functools
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaywatch.functions import (
@@ -110,6 +112,28 @@ def assign_time_slots(lines: DataFrame, value: str = "value") -> DataFrame:
 DECODED = "_decoded"
 
 
+@functools.lru_cache(maxsize=8)
+def _cleaning_columns(context_id: int) -> tuple[Column, ...]:
+    """The cleaning expressions over the split fields.
+
+    They refer to columns by name only, so one set serves every query of a
+    Spark context; building them costs a few hundred py4j calls.
+    """
+    f = F.col(_FIELDS)
+    return (
+        F.size(f).alias("_n_fields"),
+        parse_report_time(field(f, OCCURRED_ON)).alias("occurred_on"),
+        field(f, BORO).alias("boro"),
+        delay_minutes(field(f, DELAY)).alias("delay_min"),
+        field(f, REASON).alias("reason"),
+        company_key(field(f, COMPANY)).alias("company"),
+    )
+
+
+def _context_id() -> int:
+    return id(SparkContext._active_spark_context)
+
+
 def decode_lines(lines: DataFrame, value: str = "value", keep_value: bool = False,
                  raw_fields: dict[str, int] | None = None) -> DataFrame:
     """Decode every line in place, dropping nothing.
@@ -123,16 +147,7 @@ def decode_lines(lines: DataFrame, value: str = "value", keep_value: bool = Fals
     f = F.col(_FIELDS)
     keep = _passthrough(lines, () if keep_value else (value,))
     extra = [field(f, i).alias(name) for name, i in (raw_fields or {}).items()]
-    decoded = with_fields(lines, value).select(
-        *keep,
-        *extra,
-        F.size(f).alias("_n_fields"),
-        parse_report_time(field(f, OCCURRED_ON)).alias("occurred_on"),
-        field(f, BORO).alias("boro"),
-        delay_minutes(field(f, DELAY)).alias("delay_min"),
-        field(f, REASON).alias("reason"),
-        company_key(field(f, COMPANY)).alias("company"),
-    )
+    decoded = with_fields(lines, value).select(*keep, *extra, *_cleaning_columns(_context_id()))
     ok = (F.col("_n_fields") == N_FIELDS) & F.col("occurred_on").isNotNull()
     return decoded.select(
         *keep, *[name for name in (raw_fields or {})], ok.alias(DECODED),
