@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,9 @@ BUS_LOG_SQL = (
 )
 
 
+LOG = logging.getLogger("delaywatch")
+
+
 def with_cleaned_lines(select_sql: str) -> str:
     """Prefix a DuckDB query with the ``cleaned`` common table expression."""
     return f"WITH cleaned AS ({CLEANED_LINES_SQL})\n{select_sql}"
@@ -175,7 +179,10 @@ def quarantine_rejected_lines(spark: SparkSession, tables_dir: str,
     rejects = dec.rejected_lines(lines).select(
         "line_id", "file_name", "line_no", "value", "n_fields", "reject_reason")
     if output_dir:
-        rejects.write.mode("overwrite").parquet(os.path.join(output_dir, "quarantine"))
+        path = os.path.join(output_dir, "quarantine")
+        rejects.write.mode("overwrite").parquet(path)
+        for row in reject_counts(spark.read.parquet(path)).collect():
+            LOG.info("quarantined %d lines: %s", row["count"], row["reject_reason"])
     return rejects
 
 
@@ -227,6 +234,7 @@ def persist_bus_log(spark: SparkSession, tables_dir: str, output_dir: str | None
     table.sortWithinPartitions("day").write.mode("overwrite").partitionBy("day").parquet(path)
     quarantine_rejected_lines(spark, tables_dir, output_dir)
     written = spark.read.parquet(path)
+    LOG.info("decoded %d lines into %s", written.count(), path)
     return written.select("line_id", "day", *dec.BUS_LOG_COLUMNS)
 
 
