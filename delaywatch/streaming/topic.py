@@ -15,21 +15,24 @@ from delaywatch.streaming.reports import run_report_stream
 
 
 def topic_line_stream(spark: SparkSession, tables_dir: str | None = None,
-                      bootstrap_servers: str | None = None) -> DataFrame:
-    """Stream of topic records as text lines with ``ingest_ts``."""
+                      bootstrap_servers: str | None = None,
+                      max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Stream of topic records as text lines with ``ingest_ts``; on a live
+    topic ``max_offsets_per_trigger`` bounds each micro-batch."""
     use_utc(spark)
     if bootstrap_servers:
-        records = read_topic(spark, bootstrap_servers)
+        records = read_topic(spark, bootstrap_servers, max_offsets_per_trigger=max_offsets_per_trigger)
     else:
         records = read_topic_archive(spark, tables_dir, "report_messages.parquet", streaming=True)
     return topic_lines(records)
 
 
 def topic_report(spark: SparkSession, tables_dir: str, report: str, hours: int,
-                 run_dir: str | None = None, bootstrap_servers: str | None = None) -> DataFrame:
+                 run_dir: str | None = None, bootstrap_servers: str | None = None,
+                 max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Run one report over the topic and return the windows it emitted."""
     run_dir = run_dir or new_run_dir(spark, f"topic-{report}-{int(hours)}h")
-    lines = topic_line_stream(spark, tables_dir, bootstrap_servers)
+    lines = topic_line_stream(spark, tables_dir, bootstrap_servers, max_offsets_per_trigger)
     return run_report_stream(lines, report, hours, run_dir)
 
 
