@@ -119,6 +119,41 @@ def render_borough_report(spark: SparkSession, tables_dir: str, hours: int = 24,
     return lines
 
 
+def java_double_text_sql(x: str) -> str:
+    """DuckDB expression printing double ``x`` as Spark does: the shortest
+    digits that read back, at least one fractional digit, and ``d.dddE<n>``
+    from 10^7 up and below 10^-3."""
+    s = f"({x})::VARCHAR"
+    plain_int = f"regexp_replace(split_part({s}, '.', 1), '-', '')"
+    plain_frac = f"split_part({s}, '.', 2)"
+    sign = f"CASE WHEN ({x}) < 0 THEN '-' ELSE '' END"
+    big_digits = f"rtrim({plain_int} || {plain_frac}, '0')"
+    small_digits = f"ltrim({plain_frac}, '0')"
+    small_exp = f"-(length({plain_frac}) - length(ltrim({plain_frac}, '0')) + 1)"
+
+    def sci(digits: str, exp: str) -> str:
+        return (f"{sign} || left({digits}, 1) || '.' || coalesce(nullif(substr({digits}, 2), ''), '0') "
+                f"|| 'E' || ({exp})::VARCHAR")
+
+    return (
+        f"CASE WHEN contains({s}, 'e') THEN "
+        f"(CASE WHEN contains(split_part({s}, 'e', 1), '.') THEN split_part({s}, 'e', 1) "
+        f"ELSE split_part({s}, 'e', 1) || '.0' END) || 'E' || split_part({s}, 'e', 2)::INTEGER::VARCHAR "
+        f"WHEN abs({x}) >= 1e7 THEN {sci(big_digits, f'length({plain_int}) - 1')} "
+        f"WHEN ({x}) <> 0 AND abs({x}) < 1e-3 THEN {sci(small_digits, small_exp)} "
+        f"WHEN contains({s}, '.') THEN {s} ELSE {s} || '.0' END"
+    )
+
+
+# DuckDB: the daily borough report lines, boroughs in code-point order.
+RENDER_BOROUGH_REPORT_SQL = (
+    f"WITH d AS ({BOROUGH_DELAY_DAILY_SQL})\n"
+    "SELECT window_start, strftime(window_start, '%Y-%m-%dT%H:%M') || "
+    f"string_agg(', ' || boro || ', ' || {java_double_text_sql('avg_delay')}, '' ORDER BY boro) AS line "
+    "FROM d GROUP BY window_start"
+)
+
+
 def approx_delay_quantiles(spark: SparkSession, tables_dir: str, hours: int = 168,
                            accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile delay per borough and window.

@@ -29,6 +29,7 @@ CASES = [
     (borough.borough_delay_monthly, borough.BOROUGH_DELAY_MONTHLY_SQL),
     (borough.borough_delay_all_sizes, borough.BOROUGH_DELAY_ALL_SIZES_SQL),
     (borough.borough_rank_by_average, borough.BOROUGH_RANK_BY_AVERAGE_SQL),
+    (borough.render_borough_report, borough.RENDER_BOROUGH_REPORT_SQL),
     (reasons.reason_slot_counts, reasons.REASON_SLOT_COUNTS_SQL),
     (reasons.top_reasons_daily, reasons.TOP_REASONS_DAILY_SQL),
     (reasons.top_reasons_weekly, reasons.TOP_REASONS_WEEKLY_SQL),
@@ -127,3 +128,15 @@ def test_quantiles_within_rank_tolerance(spark, sf001):
             assert positions and min(abs(pos - target) for pos in positions) <= tol
             if n <= 100:
                 assert value == g.v[target - 1]
+
+
+def test_number_text_matches_spark(spark):
+    from pyspark.sql import functions as F
+    values = [0.0, 20.0, 30.5, 2.4e7, 1e7, 9999999.5, 24000000.5, 1e20, 1.5e-5, 0.0005, 0.001, 0.00099,
+              123456789012.25, 1 / 3, 2147483647.0, 1e-10, 0.1 + 0.2, 99999999.99, -2.5e8]
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "d DOUBLE")
+           .select(F.col("d").cast("string")).collect()]
+    con = duckdb.connect()
+    expected = [con.execute(f"SELECT {borough.java_double_text_sql('x')} FROM (SELECT {v!r}::DOUBLE AS x)").fetchone()[0]
+                for v in values]
+    assert got == expected
