@@ -17,6 +17,7 @@ from delaywatch.functions.fields import N_FIELDS, OCCURRED_ON
 from delaywatch.operators.decode import DECODED, decode_lines
 from delaywatch.operators.filters import borough_report_rows
 from delaywatch.operators.metrics import calendar_broadcast, running_aggregate
+from delaywatch.plans.cleaning import CLEANED_LINES_SQL
 from delaywatch.plans.inputs import report_lines
 from delaywatch.session import cut_lineage
 from delaywatch.sources import report_file_lines
@@ -73,3 +74,22 @@ def late_rows_by_window(spark: SparkSession, tables_dir: str, hours: int = 24) -
     late = per_file_window.join(thresholds, "file_name").where(end_ms <= F.col("late_before_ms"))
     return late.groupBy("window_start").agg(
         F.sum("n").alias("n_late"), F.count_distinct("file_name").alias("n_files"))
+
+
+# DuckDB: late rows per window, with the files numbered by one global window
+# function (the Spark job scans in blocks instead).
+LATE_ROWS_BY_WINDOW_SQL = (
+    "WITH cleaned AS (" + CLEANED_LINES_SQL + "),\n"
+    "files AS (SELECT r.file_name, r.file_modified, max(epoch_ms(c.occurred_on)) AS file_max "
+    "FROM report_lines r LEFT JOIN cleaned c ON c.line_id = r.line_id AND r.line_no <> 0 GROUP BY 1, 2),\n"
+    "ordered AS (SELECT *, row_number() OVER (ORDER BY file_modified, file_name) AS pos FROM files),\n"
+    "seen AS (SELECT pos, max(file_max) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) "
+    "AS seen_max FROM ordered),\n"
+    "thresholds AS (SELECT o.file_name, s.seen_max - 1000 AS late_before FROM ordered o "
+    "LEFT JOIN seen s ON s.pos = o.pos - 2),\n"
+    "kept AS (SELECT r.file_name, time_bucket(INTERVAL '24 hours', c.occurred_on, TIMESTAMP '1970-01-01') AS ws "
+    "FROM cleaned c JOIN report_lines r USING (line_id) WHERE r.line_no <> 0 AND c.occurred_on IS NOT NULL "
+    "AND c.delay_min IS NOT NULL AND c.boro <> '' AND c.slot IS NOT NULL)\n"
+    "SELECT ws AS window_start, count(*) AS n_late, count(DISTINCT kept.file_name) AS n_files "
+    "FROM kept JOIN thresholds USING (file_name) WHERE epoch_ms(ws) + 86400000 <= late_before GROUP BY ws"
+)

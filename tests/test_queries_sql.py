@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from delaywatch.plans import borough, cleaning, companies, quality, reasons, topic
+from delaywatch.plans import borough, cleaning, companies, lateness, metrics, quality, reasons, topic
 
 CASES = [
     (cleaning.read_report_files, cleaning.READ_REPORT_FILES_SQL),
@@ -47,6 +47,8 @@ CASES = [
     (quality.report_revision_counts, quality.REPORT_REVISION_COUNTS_SQL),
     (quality.upsert_bus_log, quality.UPSERT_BUS_LOG_SQL),
     (topic.kafka_offset_ranges, topic.KAFKA_OFFSET_RANGES_SQL),
+    (metrics.stamp_ingest_time, metrics.STAMP_INGEST_TIME_SQL),
+    (lateness.late_rows_by_window, lateness.LATE_ROWS_BY_WINDOW_SQL),
 ]
 
 
