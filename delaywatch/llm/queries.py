@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from delaywatch.llm.id_files import read_token_files, write_token_files
 from delaywatch.llm.packing import pack_documents
 from delaywatch.llm.page_text import extract_main_text
+from delaywatch.llm.shingle_join import near_duplicate_documents
 from delaywatch.llm.vector_duplicates import near_duplicate_vectors
 from delaywatch.llm.vector_search import top_inner_products
 from delaywatch.session import new_run_dir
@@ -28,6 +29,11 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_vectors(_table(spark, folder, "embeddings"), 0.93)
 
 
+def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of all documents that share nine tenths of their 3-word n-grams."""
+    return near_duplicate_documents(_table(spark, folder, "documents"), n=3, least_percent=90)
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others."""
     return top_inner_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, 5).select(

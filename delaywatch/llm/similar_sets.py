@@ -1,0 +1,141 @@
+"""Groups of sets that are linked by similarity, found from the columns they share.
+
+Every set has an id and some columns of a sparse incidence matrix, chosen so
+that any two sets to be linked share at least ``need`` of them. Multiplying
+the matrix with its transpose, block by block, counts the shared columns of
+each pair; pairs below ``need`` are discarded, the others compared exactly.
+
+A column that many sets have would give a pair for each two of them. Its sets
+are first compared with one of their number only. As groups of copies are then
+connected, later pairs are formed between different groups alone.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from delaywatch.llm.cells import map_groups, meet
+from delaywatch.llm.components import connected_components
+from delaywatch.llm.scratch import Scratch
+
+#: Sets of a column that are all paired at once; larger columns are paired with one set first.
+FEW = 12
+
+#: Sets of a large column that are held in memory together.
+CELL_ROWS = 4096
+
+
+def _pairs(sizes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of every two rows of each group."""
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for n in np.unique(sizes):
+        a, b = np.triu_indices(n, 1)
+        first = starts[:-1][sizes == n][:, None]
+        left.append((first + a).ravel())
+        right.append((first + b).ravel())
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _count(pairs: DataFrame) -> DataFrame:
+    """Pairs with at least ``need`` shared columns."""
+    return pairs.groupBy("a", "b").agg(F.sum("n").alias("n"), F.max("need").alias("need")).where("n >= need").select("a", "b")
+
+
+def linked_sets(incidence: DataFrame, load: Callable[[DataFrame], DataFrame], similar: Callable[[pa.Array, pa.Array], np.ndarray],
+                least: float, scratch: Scratch) -> DataFrame:
+    """The component of every set that links with another.
+
+    ``incidence``: ``column`` and ``id`` (long), ``size`` (int, of the set) and
+    ``need`` (int); sets whose sizes differ by more than the factor ``least``
+    are not paired. ``load`` gets a table of ``id`` and adds ``text``, from
+    which ``similar`` tells for many pairs at once whether they are linked.
+
+    Returns ``node`` and ``component``. Pairs within a component may stay
+    unchecked; all others that share enough columns are compared.
+    """
+    triple = "a long, b long, n int, need int"
+
+    def pair_few(table: pa.Table, starts: np.ndarray) -> pa.Table | None:
+        """Every two sets of a small column; the first set of a large column with each other one (``need`` 0)."""
+        sizes = np.diff(starts)
+        ids, size, need = (table[c].to_numpy() for c in ("id", "size", "need"))
+        left, right = _pairs(np.where(sizes <= FEW, sizes, 0), starts)
+        enough = np.minimum(size[left], size[right]) >= least * np.maximum(size[left], size[right])
+        left, right = left[enough], right[enough]
+        needed = np.minimum(need[left], need[right])
+        large = np.flatnonzero(sizes > FEW)
+        if len(large):
+            hubs = np.repeat(starts[:-1][large], sizes[large] - 1)
+            spokes = np.concatenate([np.arange(starts[k] + 1, starts[k + 1]) for k in large])
+            left, right, needed = np.append(left, hubs), np.append(right, spokes), np.append(needed, np.zeros(len(hubs), needed.dtype))
+        if not len(left):
+            return None
+        a, b = np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])
+        return _summed(a, b, needed)
+
+    def pair_groups(table: pa.Table, starts: np.ndarray) -> pa.Table | None:
+        """Every two sets of a cell that are not yet connected."""
+        ids, size, need, side, component = (table[c].to_numpy() for c in ("id", "size", "need", "side", "component"))
+        found = []
+        for a, b in zip(starts[:-1], starts[1:]):
+            groups, of = np.unique(component[a:b], return_inverse=True)
+            if len(groups) < 2:
+                continue
+            largest = np.bincount(of).argmax()
+            rows = a + np.flatnonzero(of != largest)
+            for i in rows:  # pairs within the largest group are never formed
+                others = np.arange(a, b)
+                others = others[(component[others] != component[i]) & ((others < i) | (component[others] == groups[largest]))]
+                others = others[((side[others] != side[i]) | (side[i] == 0)) & (np.minimum(size[others], size[i]) >= least * np.maximum(size[others], size[i]))]
+                if len(others):
+                    found.append((np.minimum(ids[others], ids[i]), np.maximum(ids[others], ids[i]), np.minimum(need[others], need[i])))
+        return _summed(*(np.concatenate(c) for c in zip(*found))) if found else None
+
+    def ids(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["a", "b"]).filter(pa.array(similar(batch.column("text_a"), batch.column("text_b"))))
+
+    few = scratch.write(map_groups(incidence, "column", pair_few, triple), "few")
+    counted = scratch.write(_count(few.where("need > 0")), "counted")
+    hubs = few.where("need = 0").select("a", "b")
+    texts = scratch.write(load(ids(hubs.union(counted))), "texts")
+
+    def links_of(pairs: DataFrame, name: str) -> DataFrame:
+        of = {c: texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"}
+        return scratch.write(pairs.join(of["a"], "a").join(of["b"], "b").select("a", "b", "text_a", "text_b")
+                             .mapInArrow(compare, "a long, b long"), name)
+
+    first = counted.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    tried = scratch.write(hubs.union(first).distinct(), "tried")
+    links = links_of(tried, "first-links")
+    reached = scratch.write(connected_components(links, scratch, "first"), "reached")
+
+    def component(df: DataFrame, column: str, name: str) -> DataFrame:
+        known = reached.select(F.col("node").alias(column), F.col("component").alias(name))
+        return df.join(known, column, "left").withColumn(name, F.coalesce(name, column))
+
+    incidence = incidence.join(ids(hubs), "id", "left_semi")  # every set of a large column is in a pair with its first
+    large = incidence.groupBy("column").agg(F.count("*").alias("n")).where(F.col("n") > FEW).select("column")
+    crowded = component(incidence.join(large, "column"), "id", "component")
+    mixed = crowded.groupBy("column").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("column")
+    cells = meet(crowded.join(mixed, "column"), ["column"], "id", CELL_ROWS).drop("column")
+    more = _count(few.where("need > 0").union(map_groups(cells, "cell", pair_groups, triple)))
+    more = component(component(more, "a", "x"), "b", "y").where("x != y").select("a", "b").join(tried, ["a", "b"], "left_anti")
+    return connected_components(links.union(links_of(more, "more-links")), scratch, "last")
+
+
+def _summed(a: np.ndarray, b: np.ndarray, need: np.ndarray) -> pa.Table:
+    """Pairs with the number of times each occurs."""
+    order = np.lexsort((b, a))
+    a, b, need = a[order], b[order], need[order]
+    new = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
+    n = np.diff(np.append(new, len(a)))
+    return pa.table([a[new], b[new], n.astype(np.int32), np.minimum.reduceat(need, new).astype(np.int32)], ["a", "b", "n", "need"])

@@ -23,7 +23,7 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_LETTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 #: A worker forgets its encoded pieces beyond this number and starts anew; the ids stay the same.
-MAX_PIECES = 3_000_000
+MAX_PIECES = 2_000_000
 
 
 @dataclass
