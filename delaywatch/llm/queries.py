@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaywatch.llm.id_files import read_token_files, write_token_files
+from delaywatch.llm.line_duplicates import duplicate_lines
 from delaywatch.llm.packing import pack_documents
 from delaywatch.llm.page_text import extract_main_text
 from delaywatch.llm.shingle_join import near_duplicate_documents
+from delaywatch.llm.unigram_pieces import decode_pieces, encode_pieces
 from delaywatch.llm.vector_duplicates import near_duplicate_vectors
 from delaywatch.llm.vector_search import top_inner_products
 from delaywatch.session import new_run_dir
@@ -57,3 +59,16 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     write_token_files(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=0, path=path)
     return read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_lines_of_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every document, with the first line that it repeats."""
+    return duplicate_lines(_table(spark, folder, "documents"))
+
+
+def text_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents encoded in pieces and decoded: numbers of pieces, and checksums of the ids and of the decoded text."""
+    model = _tokenizer("piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(_table(spark, folder, "documents"), model), model)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
+                          F.crc32("text").alias("text_crc32"))

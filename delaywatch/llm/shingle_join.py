@@ -14,19 +14,24 @@ from delaywatch.llm.similar_sets import linked_sets
 from delaywatch.llm.words import Words, mix, words_of
 from delaywatch.session import ship_package
 
-#: Counters of the sketch that estimates how common an n-gram is.
+#: Counters of the sketches that estimate how common words and n-grams are.
 SKETCH = 1 << 18
 
 #: Shared n-grams by which a pair must be found, where its sets are large enough.
 NEED = 4
 
 
-def shingle_sets(words: Words, n: int) -> list[np.ndarray]:
-    """The distinct n-grams of each document as sorted hashes; fewer words than ``n`` are one n-gram."""
-    hashes = words.hashes
+def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
+    """The hash of the ``n`` words from each word on."""
     joined = np.zeros(max(0, len(hashes) - n + 1), np.uint64)
     for k in range(n):
         joined = mix(joined + hashes[k : k + len(joined)] + np.uint64(k + 1))
+    return joined
+
+
+def shingle_sets(words: Words, n: int) -> list[np.ndarray]:
+    """The distinct n-grams of each document as sorted hashes; fewer words than ``n`` are one n-gram."""
+    hashes, joined = words.hashes, ngrams(words.hashes, n)
     sets, at = [], 0
     for count in words.counts.tolist():
         if count >= n:
@@ -42,21 +47,22 @@ def shingle_sets(words: Words, n: int) -> list[np.ndarray]:
     return sets
 
 
-def _sketch(texts: DataFrame, n: int) -> np.ndarray:
-    """For each of SKETCH classes of n-grams, the number of documents' n-grams in it."""
+def _sketches(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Occurrences of words and of n-grams over all texts, each in SKETCH classes by hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SKETCH, np.int64)
+        total = np.zeros(2 * SKETCH, np.int64)
         for batch in batches:
             for words in words_of(batch.column(0)):
-                total += np.bincount((np.concatenate(shingle_sets(words, n)) % np.uint64(SKETCH)).view(np.int64), minlength=SKETCH)
+                for half, hashes in enumerate((words.hashes, ngrams(words.hashes, n))):
+                    total[half * SKETCH : (half + 1) * SKETCH] += np.bincount((hashes % SKETCH).view(np.int64), minlength=SKETCH)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
 
     counts = texts.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
-    sketch = np.zeros(SKETCH, np.uint64)
+    sketch = np.zeros(2 * SKETCH)
     sketch[counts["at"].to_numpy()] = counts["n"].to_numpy()
-    return sketch
+    return sketch[:SKETCH], sketch[SKETCH:]
 
 
 def near_duplicate_documents(docs: DataFrame, n: int = 5, least_percent: int = 80,
@@ -79,19 +85,36 @@ def near_duplicate_documents(docs: DataFrame, n: int = 5, least_percent: int = 8
     ship_package(spark)
     scratch = Scratch(spark, "shingle-join")
     texts = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    sketch = _sketch(texts.select("text"), n)
+    word_counts, ngram_counts = _sketches(texts.select("text"), n)
+    # Eighths of a power of two; n-grams count as common from four times the mean on.
+    word_levels = np.round(8 * np.log2(word_counts + 1)).astype(np.uint64)
+    ngram_levels = np.round(8 * np.log2(np.maximum(1, ngram_counts / (4 * ngram_counts.mean() + 1)))).astype(np.uint64)
+
+    def ranked(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each document's distinct n-grams, and their places in an order that all documents share, rare ones first.
+
+        First come n-grams of no common class, by the counts of their words; then by hash.
+        """
+        level = word_levels[words.hashes % SKETCH]
+        joined = ngrams(words.hashes, n)
+        order = ngram_levels[joined % SKETCH] << np.uint64(12)
+        for k in range(n):
+            order += level[k : k + len(joined)]
+        order = order << np.uint64(40) | joined >> np.uint64(24)
+        at = 0
+        for own, count in zip(shingle_sets(words, n), words.counts.tolist()):
+            yield own, np.unique(order[at : at + count - n + 1]) if count >= n else own >> np.uint64(1)
+            at += count
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size, need, p, q, columns = [], [], [], [], []
             for words in words_of(batch.column(1)):
-                for own in shingle_sets(words, n):
+                for own, order in ranked(words):
                     shared = -(-least_percent * len(own) // 100)  # with any document it links with
                     enough = min(NEED, shared)
-                    # Classes in order of their counts; within a class by hash.
-                    order = np.minimum(sketch[own % np.uint64(SKETCH)], np.uint64((1 << 23) - 1)) << np.uint64(40) | own >> np.uint64(24)
                     take = len(own) - shared + enough
-                    columns.append((np.partition(order, take - 1)[:take] if take < len(own) else order).view(np.int64))
+                    columns.append(order[:take].view(np.int64))
                     size.append(len(own))
                     need.append(enough)
                     p.append(int(own.sum(dtype=np.uint64).view(np.int64)))
@@ -105,18 +128,15 @@ def near_duplicate_documents(docs: DataFrame, n: int = 5, least_percent: int = 8
     sets = scratch.write(texts.mapInArrow(rarest, "id long, size int, need int, p long, q long, columns array<long>"), "sets")
     # Documents with equal sets are compared once.
     equal = scratch.write(sets.where("size > 0").groupBy("p", "q").agg(F.min("id").alias("first")), "equal")
-    incidence = sets.join(equal.select(F.col("first").alias("id")), "id").select(F.explode("columns").alias("column"), "id", "size", "need")
+    incidence = sets.join(equal.select(F.col("first").alias("id")), "id").select(F.explode("columns").alias("column"), "id", "need")
 
-    def similar(a: pa.Array, b: pa.Array) -> np.ndarray:
-        left, right = ([own for words in words_of(x) for own in shingle_sets(words, n)] for x in (a, b))
-        shared = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right)], np.int64)
-        either = np.array([len(x) + len(y) for x, y in zip(left, right)], np.int64) - shared
-        return 100 * shared >= least_percent * either
+    def sets_of(column: pa.Array) -> list[np.ndarray]:
+        return [own for words in words_of(column) for own in shingle_sets(words, n)]
 
     def load(ids: DataFrame) -> DataFrame:
         return texts.join(ids, "id", "left_semi")
 
-    reached = linked_sets(incidence, load, similar, least_percent / 100, scratch)
+    reached = linked_sets(incidence, load, sets_of, least_percent, scratch)
     return (sets.select("id", "size", "p", "q").join(equal, ["p", "q"], "left")
             .join(reached.withColumnRenamed("node", "first"), "first", "left")
             .select(F.col("id").alias(id_column), F.col("size").cast("long").alias("n_shingles"),

@@ -6,8 +6,9 @@ the matrix with its transpose, block by block, counts the shared columns of
 each pair; pairs below ``need`` are discarded, the others compared exactly.
 
 A column that many sets have would give a pair for each two of them. Its sets
-are first compared with one of their number only. As groups of copies are then
-connected, later pairs are formed between different groups alone.
+are first compared with one of their number only, which connects groups of
+copies. Where some stay apart, the sets are dealt to cells and the product of
+their whole incidence gives all overlaps at once, of which only links are kept.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from delaywatch.llm.scratch import Scratch
 #: Sets of a column that are all paired at once; larger columns are paired with one set first.
 FEW = 12
 
-#: Sets of a large column that are held in memory together.
-CELL_ROWS = 4096
+#: Half the sets that are compared with each other at once, and the columns of a block of their product.
+CELL_ROWS, COLUMNS = 512, 8192
 
 
 def _pairs(sizes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,27 +47,37 @@ def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.sum("n").alias("n"), F.max("need").alias("need")).where("n >= need").select("a", "b")
 
 
-def linked_sets(incidence: DataFrame, load: Callable[[DataFrame], DataFrame], similar: Callable[[pa.Array, pa.Array], np.ndarray],
-                least: float, scratch: Scratch) -> DataFrame:
-    """The component of every set that links with another.
-
-    ``incidence``: ``column`` and ``id`` (long), ``size`` (int, of the set) and
-    ``need`` (int); sets whose sizes differ by more than the factor ``least``
-    are not paired. ``load`` gets a table of ``id`` and adds ``text``, from
-    which ``similar`` tells for many pairs at once whether they are linked.
-
-    Returns ``node`` and ``component``. Pairs within a component may stay
-    unchecked; all others that share enough columns are compared.
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements every two sets share: the incidence matrix times its transpose, some columns at a time."""
+    values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = np.flatnonzero(count[column] > 1)
+    shared = shared[np.argsort(column[shared], kind="stable")]
+    row, column = row[shared], np.cumsum(count > 1)[column[shared]] - 1
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [first, first + COLUMNS])
+        block = np.zeros((len(sets), COLUMNS), np.float32)
+        block[row[a:b], column[a:b] - first] = 1
+        total += block @ block.T
+    return total.astype(np.int64)
+
+
+def linked_sets(incidence: DataFrame, load: Callable[[DataFrame], DataFrame], sets_of: Callable[[pa.Array], list[np.ndarray]],
+                least_percent: int, scratch: Scratch) -> DataFrame:
+    """The component of every set that links with another: 100 * shared elements >= ``least_percent`` * elements of either.
+
+    ``incidence``: ``column`` and ``id`` (long) and ``need`` (int). ``load`` gets
+    a table of ``id`` and adds ``text``; ``sets_of`` turns texts into sets,
+    sorted arrays of distinct numbers. Returns ``node`` and ``component``.
     """
     triple = "a long, b long, n int, need int"
 
     def pair_few(table: pa.Table, starts: np.ndarray) -> pa.Table | None:
         """Every two sets of a small column; the first set of a large column with each other one (``need`` 0)."""
         sizes = np.diff(starts)
-        ids, size, need = (table[c].to_numpy() for c in ("id", "size", "need"))
+        ids, need = table["id"].to_numpy(), table["need"].to_numpy()
         left, right = _pairs(np.where(sizes <= FEW, sizes, 0), starts)
-        enough = np.minimum(size[left], size[right]) >= least * np.maximum(size[left], size[right])
-        left, right = left[enough], right[enough]
         needed = np.minimum(need[left], need[right])
         large = np.flatnonzero(sizes > FEW)
         if len(large):
@@ -75,46 +86,45 @@ def linked_sets(incidence: DataFrame, load: Callable[[DataFrame], DataFrame], si
             left, right, needed = np.append(left, hubs), np.append(right, spokes), np.append(needed, np.zeros(len(hubs), needed.dtype))
         if not len(left):
             return None
-        a, b = np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])
-        return _summed(a, b, needed)
+        return _summed(np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right]), needed)
 
-    def pair_groups(table: pa.Table, starts: np.ndarray) -> pa.Table | None:
-        """Every two sets of a cell that are not yet connected."""
-        ids, size, need, side, component = (table[c].to_numpy() for c in ("id", "size", "need", "side", "component"))
-        found = []
+    def compare_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(zip(sets_of(batch.column("text_a")), sets_of(batch.column("text_b"))))
+            shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in sets], np.int64)
+            either = np.array([len(a) + len(b) for a, b in sets], np.int64) - shared
+            yield batch.select(["a", "b"]).filter(pa.array(100 * shared >= least_percent * either))
+
+    def compare_cells(table: pa.Table, starts: np.ndarray) -> pa.Table | None:
+        """Links each set to the smallest one that it reaches within its cell."""
+        ids, component, found = table["id"].to_numpy(), table["component"].to_numpy(), []
         for a, b in zip(starts[:-1], starts[1:]):
-            groups, of = np.unique(component[a:b], return_inverse=True)
-            if len(groups) < 2:
+            if (component[a:b] == component[a]).all():
                 continue
-            largest = np.bincount(of).argmax()
-            rows = a + np.flatnonzero(of != largest)
-            for i in rows:  # pairs within the largest group are never formed
-                others = np.arange(a, b)
-                others = others[(component[others] != component[i]) & ((others < i) | (component[others] == groups[largest]))]
-                others = others[((side[others] != side[i]) | (side[i] == 0)) & (np.minimum(size[others], size[i]) >= least * np.maximum(size[others], size[i]))]
-                if len(others):
-                    found.append((np.minimum(ids[others], ids[i]), np.maximum(ids[others], ids[i]), np.minimum(need[others], need[i])))
-        return _summed(*(np.concatenate(c) for c in zip(*found))) if found else None
-
-    def ids(pairs: DataFrame) -> DataFrame:
-        return pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.select(["a", "b"]).filter(pa.array(similar(batch.column("text_a"), batch.column("text_b"))))
+            sets = sets_of(table["text"].chunk(0).slice(a, b - a))
+            size, shared = np.array([len(s) for s in sets]), overlaps(sets)
+            linked = (100 * shared >= least_percent * (size[:, None] + size[None, :] - shared)) & (shared > 0)
+            smallest, before = ids[a:b], None
+            while before is None or (smallest != before).any():
+                before = smallest
+                smallest = np.minimum(smallest, np.where(linked, smallest, np.iinfo(np.int64).max).min(axis=1))
+            found.append((ids[a:b], smallest))
+        return pa.table([np.concatenate(c) for c in zip(*found)], ["a", "b"]) if found else None
 
     few = scratch.write(map_groups(incidence, "column", pair_few, triple), "few")
     counted = scratch.write(_count(few.where("need > 0")), "counted")
-    hubs = few.where("need = 0").select("a", "b")
-    texts = scratch.write(load(ids(hubs.union(counted))), "texts")
+    hubs = scratch.write(few.where("need = 0").select("a", "b").distinct(), "hubs")
+    ids = hubs.union(counted).select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = scratch.write(load(ids), "texts")
 
     def links_of(pairs: DataFrame, name: str) -> DataFrame:
         of = {c: texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"}
         return scratch.write(pairs.join(of["a"], "a").join(of["b"], "b").select("a", "b", "text_a", "text_b")
-                             .mapInArrow(compare, "a long, b long"), name)
+                             .mapInArrow(compare_pairs, "a long, b long"), name)
 
+    # One comparison for each set, with a hub or with its first partner, connects most groups of copies.
     first = counted.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    tried = scratch.write(hubs.union(first).distinct(), "tried")
+    tried = scratch.write(hubs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b").union(first).distinct(), "tried")
     links = links_of(tried, "first-links")
     reached = scratch.write(connected_components(links, scratch, "first"), "reached")
 
@@ -122,14 +132,14 @@ def linked_sets(incidence: DataFrame, load: Callable[[DataFrame], DataFrame], si
         known = reached.select(F.col("node").alias(column), F.col("component").alias(name))
         return df.join(known, column, "left").withColumn(name, F.coalesce(name, column))
 
-    incidence = incidence.join(ids(hubs), "id", "left_semi")  # every set of a large column is in a pair with its first
-    large = incidence.groupBy("column").agg(F.count("*").alias("n")).where(F.col("n") > FEW).select("column")
-    crowded = component(incidence.join(large, "column"), "id", "component")
-    mixed = crowded.groupBy("column").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("column")
-    cells = meet(crowded.join(mixed, "column"), ["column"], "id", CELL_ROWS).drop("column")
-    more = _count(few.where("need > 0").union(map_groups(cells, "cell", pair_groups, triple)))
-    more = component(component(more, "a", "x"), "b", "y").where("x != y").select("a", "b").join(tried, ["a", "b"], "left_anti")
-    return connected_components(links.union(links_of(more, "more-links")), scratch, "last")
+    # What is still apart is compared: pairs of small columns, and sets that large columns bring together.
+    apart = component(component(counted, "a", "x"), "b", "y").where("x != y").select("a", "b").join(tried, ["a", "b"], "left_anti")
+    near = component(connected_components(hubs, scratch, "near").select(F.col("node").alias("id"), F.col("component").alias("near")), "id", "component")
+    near = scratch.write(near, "crowds")
+    mixed = near.groupBy("near").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("near")
+    cells = meet(near.join(mixed, "near"), ["near"], "id", CELL_ROWS).select("cell", "id", "component").join(texts, "id")
+    more = scratch.write(map_groups(cells, "cell", compare_cells, "a long, b long"), "crowd-links")
+    return connected_components(links.union(links_of(apart, "more-links")).union(more), scratch, "last")
 
 
 def _summed(a: np.ndarray, b: np.ndarray, need: np.ndarray) -> pa.Table:
