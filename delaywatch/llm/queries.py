@@ -11,10 +11,12 @@ from delaywatch.llm.id_files import read_token_files, write_token_files
 from delaywatch.llm.line_duplicates import duplicate_lines
 from delaywatch.llm.packing import pack_documents
 from delaywatch.llm.page_text import extract_main_text
+from delaywatch.llm.pitman_yor import score_texts
 from delaywatch.llm.shingle_join import near_duplicate_documents
 from delaywatch.llm.unigram_pieces import decode_pieces, encode_pieces
 from delaywatch.llm.vector_duplicates import near_duplicate_vectors
 from delaywatch.llm.vector_search import top_inner_products
+from delaywatch.llm.word_languages import label_languages
 from delaywatch.session import new_run_dir
 
 
@@ -72,3 +74,22 @@ def text_pieces(spark: SparkSession, folder: str) -> DataFrame:
     decoded = decode_pieces(encode_pieces(_table(spark, folder, "documents"), model), model)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
                           F.crc32("text").alias("text_crc32"))
+
+
+def _remainder(column: str, n: int):
+    """The CRC-32 of an id's digits modulo ``n``, which deals documents to folds."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % n
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = _table(spark, folder, "documents")
+    return label_languages(docs, docs.where(_remainder("doc_id", 5) != 0)).select(
+        "doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probabilities of all documents, learned from those outside one of seven folds."""
+    held_out = _remainder("doc_id", 7) == 2
+    scores = score_texts(_table(spark, folder, "documents").withColumn("train", ~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
