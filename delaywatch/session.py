@@ -22,8 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     Streaming state, stream outputs and lineage cuts live there so they
     survive the loss of any executor. On a cluster the setting is required.
     Only a ``local[...]`` session, where the machine's disk is the whole
-    cluster's disk, falls back to a fresh temporary folder, which is then
-    recorded as the session's checkpoint folder.
+    cluster's disk, falls back to a fresh temporary folder, which then is the
+    session's checkpoint folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -31,7 +31,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming state")
         root = tempfile.mkdtemp(prefix="delaywatch-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -70,5 +70,7 @@ def live_window_latency(spark: SparkSession, tables_dir: str, hours: int = 24, r
     query.awaitTermination()
     try:
         return spark.read.schema(f"{LATENCY_SCHEMA}, epoch BIGINT").parquet(out).drop("epoch")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LATENCY_SCHEMA)

@@ -57,7 +57,9 @@ def read_table(spark: SparkSession, output_dir: str, name: str, schema: str) ->
     """Content of ``bus_log`` or ``quarantine`` written so far."""
     try:
         return spark.read.schema(f"{schema}, epoch BIGINT").parquet(os.path.join(output_dir, name)).drop("epoch")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

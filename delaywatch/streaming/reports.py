@@ -138,7 +138,9 @@ def read_report_output(spark: SparkSession, output_dir: str, report: str) -> Dat
     try:
         return spark.read.schema(f"{schema}, epoch BIGINT").parquet(
             os.path.join(output_dir, "rows")).drop("epoch")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         # No window has closed yet, so no epoch folder exists.
         return spark.createDataFrame([], schema)
 

@@ -14,6 +14,10 @@ from delaywatch.sources import read_topic, read_topic_archive, topic_lines
 from delaywatch.streaming.reports import run_report_stream
 
 
+# Archived files that a replay takes per micro-batch.
+ARCHIVE_FILES = 64
+
+
 def topic_line_stream(spark: SparkSession, tables_dir: str | None = None,
                       bootstrap_servers: str | None = None,
                       max_offsets_per_trigger: int | None = None) -> DataFrame:
@@ -23,7 +27,8 @@ def topic_line_stream(spark: SparkSession, tables_dir: str | None = None,
     if bootstrap_servers:
         records = read_topic(spark, bootstrap_servers, max_offsets_per_trigger=max_offsets_per_trigger)
     else:
-        records = read_topic_archive(spark, tables_dir, "report_messages.parquet", streaming=True)
+        records = read_topic_archive(spark, f"{tables_dir}/report_messages.parquet", streaming=True,
+                                     files_per_trigger=ARCHIVE_FILES)
     return topic_lines(records)
 
 
