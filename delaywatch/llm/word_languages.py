@@ -131,8 +131,10 @@ def label_languages(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_
     learn; only text counts for a prediction.
     """
     ship_package(docs.sparkSession)
-    sample = labelled.where(F.col(label_column).isNotNull() & F.col(text_column).isNotNull()).orderBy(F.xxhash64(id_column), id_column).limit(TRAIN_DOCS)
-    rows = sample.select(text_column, label_column).collect()
+    labelled = labelled.where(F.col(label_column).isNotNull() & F.col(text_column).isNotNull())
+    # Ids are ranked without their texts, so that only the chosen texts reach the driver.
+    chosen = labelled.select(id_column).orderBy(F.xxhash64(id_column), id_column).limit(TRAIN_DOCS)
+    rows = labelled.join(F.broadcast(chosen), id_column, "left_semi").select(text_column, label_column).collect()
     names, weights, moves = fit([r[0] for r in rows], [r[1] for r in rows])
     weights = weights.astype(np.float32)
     docs = docs.select(id_column, text_column)
