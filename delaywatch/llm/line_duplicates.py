@@ -102,7 +102,7 @@ def duplicate_lines(docs: DataFrame, least_percent: int = 80, id_column: str = "
     lines = scratch.write(texts.mapInArrow(sign, "doc long, line int, id long, bands array<long>"), "lines")
     firsts = scratch.write(lines.groupBy("id").agg(F.min(F.struct("doc", "line")).alias("at")).select("id", "at.*"), "firsts")
     incidence = lines.join(firsts, ["id", "doc", "line"]).select(
-        F.explode("bands").alias("column"), "id", F.lit(1).alias("need"))
+        F.explode("bands").alias("column"), "id", F.lit(1).alias("need"), F.lit(0).alias("layer"), F.lit(False).alias("guest"))
 
     def load(ids: DataFrame) -> DataFrame:
         """The text of each line, from the document that has it first."""

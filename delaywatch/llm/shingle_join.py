@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaywatch.llm.scratch import Scratch
-from delaywatch.llm.similar_sets import linked_sets
+from delaywatch.llm.similar_sets import by_size, linked_sets
 from delaywatch.llm.words import Words, mix, words_of
 from delaywatch.session import ship_package
 
@@ -128,7 +128,7 @@ def near_duplicate_documents(docs: DataFrame, n: int = 5, least_percent: int = 8
     sets = scratch.write(texts.mapInArrow(rarest, "id long, size int, need int, p long, q long, columns array<long>"), "sets")
     # Documents with equal sets are compared once.
     equal = scratch.write(sets.where("size > 0").groupBy("p", "q").agg(F.min("id").alias("first")), "equal")
-    incidence = sets.join(equal.select(F.col("first").alias("id")), "id").select(F.explode("columns").alias("column"), "id", "need")
+    incidence = sets.join(equal.select(F.col("first").alias("id")), "id").select(F.explode("columns").alias("column"), "id", "need", "size")
 
     def sets_of(column: pa.Array) -> list[np.ndarray]:
         return [own for words in words_of(column) for own in shingle_sets(words, n)]
@@ -136,7 +136,7 @@ def near_duplicate_documents(docs: DataFrame, n: int = 5, least_percent: int = 8
     def load(ids: DataFrame) -> DataFrame:
         return texts.join(ids, "id", "left_semi")
 
-    reached = linked_sets(incidence, load, sets_of, least_percent, scratch)
+    reached = linked_sets(by_size(incidence, least_percent), load, sets_of, least_percent, scratch)
     return (sets.select("id", "size", "p", "q").join(equal, ["p", "q"], "left")
             .join(reached.withColumnRenamed("node", "first"), "first", "left")
             .select(F.col("id").alias(id_column), F.col("size").cast("long").alias("n_shingles"),

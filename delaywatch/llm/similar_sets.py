@@ -5,14 +5,17 @@ that any two sets to be linked share at least ``need`` of them. Multiplying
 the matrix with its transpose, block by block, counts the shared columns of
 each pair; pairs below ``need`` are discarded, the others compared exactly.
 
-A column that many sets have would give a pair for each two of them. Its sets
-are first compared with one of their number only, which connects groups of
-copies. Where some stay apart, the sets are dealt to cells and the product of
-their whole incidence gives all overlaps at once, of which only links are kept.
+Sets of very different sizes can't be linked, so each column is cut by size:
+see :func:`by_size`. A column that many sets still have would give a pair for
+each two of them. Its sets are first compared with one of their number only,
+which connects groups of copies. Where some stay apart, the sets are dealt to
+cells and the product of their whole incidence gives all overlaps at once, of
+which only links are kept.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -42,6 +45,21 @@ def _pairs(sizes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(left), np.concatenate(right)
 
 
+def by_size(incidence: DataFrame, least_percent: int) -> DataFrame:
+    """Cut each column of ``incidence`` into columns of sets that are near enough in size to be linked.
+
+    Sizes (``size``) fall into levels so wide that linked sets are at most one
+    level apart. Each set is in the column of its own level, and as a guest in
+    that of the next; two guests meet at home. ``layer`` tells odd levels from
+    even ones, so that no set is in two columns cut from one in the same layer.
+    """
+    width = max(1e-3, -math.log(least_percent / 100)) * (1 + 1e-6)
+    level = F.floor(F.log("size") / width).cast("int")
+    places = F.array(F.struct(level.alias("level"), F.lit(False).alias("guest")), F.struct((level + 1).alias("level"), F.lit(True).alias("guest")))
+    return incidence.withColumn("at", F.explode(places)).select(
+        F.xxhash64("column", "at.level").alias("column"), "id", "need", F.pmod("at.level", F.lit(2)).alias("layer"), "at.guest")
+
+
 def _count(pairs: DataFrame) -> DataFrame:
     """Pairs with at least ``need`` shared columns."""
     return pairs.groupBy("a", "b").agg(F.sum("n").alias("n"), F.max("need").alias("need")).where("n >= need").select("a", "b")
@@ -67,26 +85,33 @@ def linked_sets(incidence: DataFrame, load: Callable[[DataFrame], DataFrame], se
                 least_percent: int, scratch: Scratch) -> DataFrame:
     """The component of every set that links with another: 100 * shared elements >= ``least_percent`` * elements of either.
 
-    ``incidence``: ``column`` and ``id`` (long) and ``need`` (int). ``load`` gets
-    a table of ``id`` and adds ``text``; ``sets_of`` turns texts into sets,
+    ``incidence``: ``column`` and ``id`` (long), ``need`` (int), and ``layer``
+    (int) and ``guest`` (boolean) as :func:`by_size` gives them. ``load`` gets a table of ``id`` and adds ``text``; ``sets_of`` turns texts into sets,
     sorted arrays of distinct numbers. Returns ``node`` and ``component``.
     """
-    triple = "a long, b long, n int, need int"
+    counts = "a long, b long, n int, need int, layer int"
 
     def pair_few(table: pa.Table, starts: np.ndarray) -> pa.Table | None:
-        """Every two sets of a small column; the first set of a large column with each other one (``need`` 0)."""
+        """Every two sets of a small column; one set of a large column with each other one (``need`` 0)."""
         sizes = np.diff(starts)
-        ids, need = table["id"].to_numpy(), table["need"].to_numpy()
+        ids, need, layer = (table[c].to_numpy() for c in ("id", "need", "layer"))
+        guest = table["guest"].to_numpy()
         left, right = _pairs(np.where(sizes <= FEW, sizes, 0), starts)
+        meets = ~(guest[left] & guest[right])
+        left, right = left[meets], right[meets]
         needed = np.minimum(need[left], need[right])
-        large = np.flatnonzero(sizes > FEW)
+        # The first set at home in a large column; guests alone are not compared there.
+        home = np.append(np.flatnonzero(~guest), len(guest))
+        hub = home[np.searchsorted(home, starts[:-1])]
+        large = np.flatnonzero((sizes > FEW) & (hub < starts[1:]))
         if len(large):
-            hubs = np.repeat(starts[:-1][large], sizes[large] - 1)
-            spokes = np.concatenate([np.arange(starts[k] + 1, starts[k + 1]) for k in large])
+            hubs = np.repeat(hub[large], sizes[large])
+            spokes = np.concatenate([np.arange(starts[k], starts[k + 1]) for k in large])
+            hubs, spokes = hubs[hubs != spokes], spokes[hubs != spokes]
             left, right, needed = np.append(left, hubs), np.append(right, spokes), np.append(needed, np.zeros(len(hubs), needed.dtype))
         if not len(left):
             return None
-        return _summed(np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right]), needed)
+        return _summed(np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right]), needed, layer[left])
 
     def compare_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,10 +136,10 @@ def linked_sets(incidence: DataFrame, load: Callable[[DataFrame], DataFrame], se
             found.append((ids[a:b], smallest))
         return pa.table([np.concatenate(c) for c in zip(*found)], ["a", "b"]) if found else None
 
-    few = scratch.write(map_groups(incidence, "column", pair_few, triple), "few")
+    few = scratch.write(map_groups(incidence, "column", pair_few, counts), "few")
     counted = scratch.write(_count(few.where("need > 0")), "counted")
-    hubs = scratch.write(few.where("need = 0").select("a", "b").distinct(), "hubs")
-    ids = hubs.union(counted).select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    hubs = scratch.write(few.where("need = 0").select("a", "b", "layer").distinct(), "hubs")
+    ids = hubs.select("a", "b").union(counted).select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = scratch.write(load(ids), "texts")
 
     def links_of(pairs: DataFrame, name: str) -> DataFrame:
@@ -134,7 +159,10 @@ def linked_sets(incidence: DataFrame, load: Callable[[DataFrame], DataFrame], se
 
     # What is still apart is compared: pairs of small columns, and sets that large columns bring together.
     apart = component(component(counted, "a", "x"), "b", "y").where("x != y").select("a", "b").join(tried, ["a", "b"], "left_anti")
-    near = component(connected_components(hubs, scratch, "near").select(F.col("node").alias("id"), F.col("component").alias("near")), "id", "component")
+    # A set can be in one crowd of each layer, so crowds don't run together through sets of ever other sizes.
+    member = hubs.select(F.explode(F.array("a", "b")).alias("id"), "layer").distinct().withColumn("node", F.xxhash64("id", "layer"))
+    crowds = connected_components(hubs.select(F.xxhash64("a", "layer").alias("a"), F.xxhash64("b", "layer").alias("b")), scratch, "near")
+    near = component(member.join(crowds.withColumnRenamed("component", "near"), "node").select("id", "near"), "id", "component")
     near = scratch.write(near, "crowds")
     mixed = near.groupBy("near").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("near")
     cells = meet(near.join(mixed, "near"), ["near"], "id", CELL_ROWS).select("cell", "id", "component").join(texts, "id")
@@ -142,10 +170,11 @@ def linked_sets(incidence: DataFrame, load: Callable[[DataFrame], DataFrame], se
     return connected_components(links.union(links_of(apart, "more-links")).union(more), scratch, "last")
 
 
-def _summed(a: np.ndarray, b: np.ndarray, need: np.ndarray) -> pa.Table:
-    """Pairs with the number of times each occurs."""
+def _summed(a: np.ndarray, b: np.ndarray, need: np.ndarray, layer: np.ndarray) -> pa.Table:
+    """Pairs with the number of times each occurs; a pair meets in one layer only."""
     order = np.lexsort((b, a))
-    a, b, need = a[order], b[order], need[order]
+    a, b, need, layer = a[order], b[order], need[order], layer[order]
     new = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
     n = np.diff(np.append(new, len(a)))
-    return pa.table([a[new], b[new], n.astype(np.int32), np.minimum.reduceat(need, new).astype(np.int32)], ["a", "b", "n", "need"])
+    return pa.table([a[new], b[new], n.astype(np.int32), np.minimum.reduceat(need, new).astype(np.int32), layer[new]],
+                    ["a", "b", "n", "need", "layer"])
