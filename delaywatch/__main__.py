@@ -19,6 +19,7 @@ import sys
 from delaywatch.plans.cleaning import persist_bus_log, reject_counts, quarantine_rejected_lines
 from delaywatch.plans.select import ALLOWED, UnsupportedReport, run_selected_report
 from delaywatch.session import build_session
+from delaywatch.sources.topic import TOPIC
 from delaywatch.streaming.files import file_report
 from delaywatch.streaming.topic import topic_report
 
@@ -39,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     per.add_argument("--tables", required=True)
     per.add_argument("--out", required=True)
 
-    st = sub.add_parser("stream", help="run a streaming report until all available input is processed")
+    st = sub.add_parser("stream", help="run a streaming report over the available input, or until stopped")
     st.add_argument("--query", type=int, default=1)
     st.add_argument("--hours", type=int, default=24)
     st.add_argument("--run-dir", required=True, help="checkpoint and output folder (reuse it to resume)")
@@ -47,6 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     src.add_argument("--drop-dir", help="folder that receives drop files")
     src.add_argument("--kafka", help="bootstrap servers of the report topic")
 
+    st.add_argument("--topic", default=TOPIC, help="name of the report topic")
+    st.add_argument("--max-offsets", type=int, help="most records of the topic in a micro-batch")
+    st.add_argument("--continuous", action="store_true", help="go on with new input until stopped")
+
     args = parser.parse_args(argv)
     spark = build_session()
     if args.command == "report":
@@ -67,9 +72,11 @@ def main(argv: list[str] | None = None) -> int:
             return 2
         report = REPORTS[args.query]
         if args.drop_dir:
-            rows = file_report(spark, args.drop_dir, report, args.hours, args.run_dir)
+            rows = file_report(spark, args.drop_dir, report, args.hours, args.run_dir, available_now=not args.continuous)
         else:
-            rows = topic_report(spark, "", report, args.hours, args.run_dir, bootstrap_servers=args.kafka)
+            rows = topic_report(spark, "", report, args.hours, args.run_dir, bootstrap_servers=args.kafka,
+                                max_offsets_per_trigger=args.max_offsets, topic=args.topic,
+                                available_now=not args.continuous)
         print(f"{rows.count()} rows emitted so far")
     return 0
 

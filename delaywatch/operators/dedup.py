@@ -16,16 +16,13 @@ def first_deliveries(records: DataFrame) -> DataFrame:
     """One record per group of copies (same key and value bytes, NULL keys
     equal): the earliest by timestamp, then partition, then offset.
 
-    A hash aggregation on (key, value) keeping the minimum of a struct, so a
-    record redelivered many times is combined map-side like any other.
+    Records are grouped by digests of key and value, keeping the minimum of a
+    struct, so a record redelivered many times is combined before the shuffle
+    and no sort compares whole values.
     """
-    first = F.min(F.struct("timestamp", "partition", "offset")).alias("_first")
-    return records.groupBy("key", "value").agg(first).select(
-        F.col("_first.partition").alias("partition"),
-        F.col("_first.offset").alias("offset"),
-        F.col("_first.timestamp").alias("timestamp"),
-        "key", "value",
-    )
+    first = F.min(F.struct("timestamp", "partition", "offset", "key", "value")).alias("_first")
+    return records.groupBy(F.sha2("key", 256).alias("_key"), F.sha2("value", 256).alias("_value")).agg(first).select(
+        *[F.col(f"_first.{c}").alias(c) for c in ("partition", "offset", "timestamp", "key", "value")])
 
 
 def current_versions(rows: DataFrame) -> DataFrame:

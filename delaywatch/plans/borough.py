@@ -63,26 +63,17 @@ BOROUGH_DELAY_MONTHLY_SQL = borough_delay_sql(720)
 def borough_delay_all_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Borough averages for 24, 168 and 720-hour windows in one pass.
 
-    Each decoded line is tagged with every window size (three rows out per
-    row in, no shuffle) and aggregated once on (size, window, borough); the
-    report filter is applied inside the aggregate.
+    Lines are summed up by day and borough once. Every longer window is made
+    of whole days, so the daily sums are added up for each size.
     """
-    rows = report_rows(spark, tables_dir)
-    gate = F.col(DECODED) & borough_report_rows()
-    sized = rows.select(
-        F.explode(F.array(*[F.lit(h) for h in WINDOW_SIZES])).alias("window_hours"),
-        "occurred_on", "boro", "delay_min", gate.alias("_keep"),
-    )
-    ms = F.unix_millis("occurred_on")
+    days = windowed.borough_delay_sums(report_rows(spark, tables_dir), 24).where(F.col("n_rows") > 0)
+    sized = days.withColumn("window_hours", F.explode(F.array(*[F.lit(h) for h in WINDOW_SIZES])))
+    ms = F.unix_millis("window_start")
     size_ms = F.col("window_hours").cast("bigint") * F.lit(3_600_000)
-    window_start = F.timestamp_millis(ms - F.pmod(ms, size_ms))
-    keep = F.col("_keep")
     return (
-        sized.groupBy("window_hours", window_start.alias("window_start"), "boro")
-        .agg(F.sum(F.when(keep, F.col("delay_min"))).alias("_sum"), F.count_if(keep).alias("_n"))
-        .where(F.col("_n") > 0)
-        .select(F.col("window_hours").cast("int"), "window_start", "boro",
-                (F.col("_sum") / F.col("_n")).alias("avg_delay"))
+        sized.groupBy("window_hours", F.timestamp_millis(ms - F.pmod(ms, size_ms)).alias("window_start"), "boro")
+        .agg((F.sum("delay_sum") / F.sum("n_rows")).alias("avg_delay"))
+        .select("window_hours", "window_start", "boro", "avg_delay")
     )
 
 
@@ -160,8 +151,7 @@ def approx_delay_quantiles(spark: SparkSession, tables_dir: str, hours: int = 16
 
     ``percentile_approx`` keeps a mergeable quantile sketch per group, so the
     cost does not grow with the size of a busy borough; the rank error is at
-    most ``n_rows / accuracy`` and small groups are exact. ``avg_delay`` is
-    the exact mean for comparison.
+    most ``n_rows / accuracy`` and small groups are exact.
     """
     rows = report_rows(spark, tables_dir)
     gate = F.col(DECODED) & borough_report_rows()

@@ -26,6 +26,7 @@ from delaywatch.operators.filters import (
 )
 from delaywatch.plans.cleaning import CLEANED_LINES_SQL, with_bus_log
 from delaywatch.plans.inputs import report_lines
+from delaywatch.session import cut_lineage
 from delaywatch.sources import report_file_lines
 
 
@@ -101,17 +102,31 @@ DELAY_PARSE_FAILURES_SQL = (
 )
 
 
+def line_digest(value: str) -> F.Column:
+    """SHA-256 of a line: 32 bytes to shuffle and compare in place of its text."""
+    return F.unhex(F.sha2(value, 256))
+
+
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines delivered more than once across the drop files (exact bytes)."""
+    """Lines delivered more than once across the drop files (exact bytes).
+
+    Lines are grouped by digest; only repeated ones fetch their text, from
+    their first line.
+    """
     lines = report_file_lines(report_lines(spark, tables_dir, "line_id", "file_name", "line_no", "value"))
-    return (
-        lines.groupBy("value")
+    lines = lines.withColumn("digest", line_digest("value"))
+    repeated = cut_lineage(
+        lines.groupBy("digest")
         .agg(F.count(F.lit(1)).alias("n_copies"),
              F.count_distinct("file_name").alias("n_files"),
              F.min("line_id").alias("first_line_id"),
              F.max("line_id").alias("last_line_id"))
-        .where(F.col("n_copies") >= 2)
-    )
+        .where(F.col("n_copies") >= 2))
+    first = F.col("line_id").eqNullSafe(F.col("first_line_id")) & F.col("l.digest").eqNullSafe(F.col("r.digest"))
+    # A line id that occurs twice still gives one row.
+    return (lines.alias("l").join(repeated.alias("r"), first)
+            .groupBy("r.digest", "n_copies", "n_files", "first_line_id", "last_line_id").agg(F.first("value").alias("value"))
+            .select("value", "n_copies", "n_files", "first_line_id", "last_line_id"))
 
 
 REPEATED_LINES_SQL = (
@@ -126,7 +141,7 @@ def report_revision_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = dec.with_report_version(report_lines(spark, tables_dir, "line_id", "value"))
     return (
         rows.groupBy("report_id")
-        .agg(F.count(F.lit(1)).alias("n_lines"), F.count_distinct("value").alias("n_versions"))
+        .agg(F.count(F.lit(1)).alias("n_lines"), F.count_distinct(line_digest("value")).alias("n_versions"))
         .where(F.col("n_lines") >= 2)
     )
 

@@ -7,11 +7,12 @@ from all of them (the mergeable form of the Misra-Gries summary), so every
 estimate is at most the true count and falls short of it by at most
 N / (capacity + 1) for a slot with N rows.
 
-A window's summary is split into groups by a hash of the reason, so the rows
-of a busy window are counted by several tasks; every reason belongs to one
-group, so the bound holds per reason. When the watermark passes the window's
-end, each group hands over its counters once and the window is ranked with
-the batch ranking.
+A window's summary is split into groups by a hash of the whole row, so the
+rows of a busy window, and those of one dominant reason, are counted by several
+tasks. A reason's counters are added up over the groups, and so are their
+errors: N / (capacity + 1) in all. In the micro-batch whose watermark has
+passed the window's end, all groups hand over their counters together, and the
+window is ranked once with the batch ranking.
 """
 
 from __future__ import annotations
@@ -32,9 +33,9 @@ from delaywatch.streaming.reports import EpochWriter, read_report_output, with_e
 from delaywatch.streaming.topic import topic_line_stream
 
 DEFAULT_CAPACITY = 1000
-# Each window's summary is split over this many groups by a hash of the
-# reason, so a window holding a large share of the rows is spread over as
-# many tasks. A reason always falls in the same group.
+# Each window's summary is split over this many groups by a hash of the row,
+# so a window, or a reason, holding a large share of the rows is spread over
+# as many tasks.
 DEFAULT_SALTS = 16
 COUNTER_SCHEMA = "window_start TIMESTAMP, slot STRING, reason STRING, n_events BIGINT"
 STATE_SCHEMA = ("am_reasons ARRAY<STRING>, am_counts ARRAY<BIGINT>, "
@@ -53,6 +54,11 @@ def merge_counters(counters: dict[str, int], batch: dict[str, int], capacity: in
 
 
 def _summary_update(capacity: int):
+    def closed(window, am: dict[str, int], pm: dict[str, int]) -> pd.DataFrame:
+        rows = [(window["start"], slot, reason, n)
+                for slot, counters in (("AM", am), ("PM", pm)) for reason, n in counters.items()]
+        return pd.DataFrame(rows, columns=["window_start", "slot", "reason", "n_events"])
+
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         window = key[0]
         if state.exists:
@@ -63,9 +69,7 @@ def _summary_update(capacity: int):
         if state.hasTimedOut:
             # The window has closed: hand over this group's counters.
             state.remove()
-            rows = [(window["start"], slot, reason, n)
-                    for slot, counters in (("AM", am), ("PM", pm)) for reason, n in counters.items()]
-            yield pd.DataFrame(rows, columns=["window_start", "slot", "reason", "n_events"])
+            yield closed(window, am, pm)
             return
         for pdf in batches:
             in_hours = pdf[pdf["slot"].notna()]
@@ -74,9 +78,16 @@ def _summary_update(capacity: int):
                 merged = merge_counters(target, counts.to_dict(), capacity)
                 target.clear()
                 target.update(merged)
-        state.update((list(am), list(am.values()), list(pm), list(pm.values())))
         end_ms = int(pd.Timestamp(window["end"]).value // 1_000_000)
-        state.setTimeoutTimestamp(max(end_ms - 1, state.getCurrentWatermarkMs()))
+        if end_ms <= state.getCurrentWatermarkMs():
+            # Rows that came just in time: the window's other groups time out
+            # in this same micro-batch, and later rows are late.
+            if state.exists:
+                state.remove()
+            yield closed(window, am, pm)
+            return
+        state.update((list(am), list(am.values()), list(pm), list(pm.values())))
+        state.setTimeoutTimestamp(end_ms - 1)
         yield pd.DataFrame([], columns=["window_start", "slot", "reason", "n_events"])
     return update
 
@@ -85,8 +96,9 @@ def window_counters(bus_log: DataFrame, hours: int = 24, capacity: int = DEFAULT
                     salts: int = DEFAULT_SALTS) -> DataFrame:
     """Streaming Misra-Gries counters per slot of each closed window.
 
-    ``bus_log`` must carry a watermark on ``occurred_on``. Only the window
-    struct, slot, reason and the salt reach the stateful step, so rows are
+    ``bus_log`` must carry a watermark on ``occurred_on``. Columns that tell
+    rows apart, such as their place in the topic, spread them evenly. Only the
+    window struct, slot, reason and the salt reach the stateful step, so rows are
     late exactly when their window has closed; rows outside service hours
     still move the watermark. Each (window, salt) group keeps at most
     ``capacity`` counters per slot.
@@ -94,7 +106,7 @@ def window_counters(bus_log: DataFrame, hours: int = 24, capacity: int = DEFAULT
     ship_package(bus_log.sparkSession)
     rows = bus_log.select(
         tumbling_window("occurred_on", hours).alias("window"),
-        F.pmod(F.xxhash64("reason"), F.lit(int(salts))).alias("salt"),
+        F.pmod(F.xxhash64(*bus_log.columns), F.lit(int(salts))).alias("salt"),
         "slot", "reason",
     )
     return rows.groupBy("window", "salt").applyInPandasWithState(
@@ -118,7 +130,7 @@ def start_approx_top_reasons(lines: DataFrame, output_dir: str, checkpoint_dir:
     """Run the bounded top-reasons report over report lines. Closed windows'
     counters are ranked in ``foreachBatch`` with the batch ranking and written
     per epoch (see :class:`~delaywatch.streaming.reports.EpochWriter`)."""
-    bus_log = with_event_time(decode_bus_log(lines.select("value")))
+    bus_log = with_event_time(decode_bus_log(lines))
     writer = EpochWriter("reasons", output_dir, k, prepare=counters_as_slot_counts)
     return (
         window_counters(bus_log, hours, capacity, salts)

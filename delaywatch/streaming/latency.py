@@ -1,9 +1,9 @@
 """Live wall-clock latency of a streaming report, measured while it runs.
 
-Each record is stamped with the processing time of the micro-batch that
-reads it (its arrival in the job). When a window closes, the micro-batch
-that emits it records the wall clock just before writing; the latency is the
-emission time minus the last arrival of a row counted in the window.
+A record of the live topic arrives at its own timestamp, one of a replayed
+archive with the micro-batch that reads it. When a window closes, the
+micro-batch that emits it writes it and then reads the wall clock; the latency
+is that time minus the last arrival of a row counted in the window.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from delaywatch.functions import tumbling_window
 from delaywatch.operators.decode import decode_bus_log
-from delaywatch.operators.filters import borough_report_rows
+from delaywatch.operators.filters import borough_report_rows, company_report_rows, in_service_hours
 from delaywatch.session import new_run_dir
 from delaywatch.streaming.reports import WATERMARK_DELAY
 from delaywatch.streaming.topic import topic_line_stream
@@ -27,26 +27,33 @@ LATENCY_SCHEMA = ("window_start TIMESTAMP, n_rows BIGINT, last_arrival TIMESTAMP
                   "emitted_at TIMESTAMP, latency_ms BIGINT")
 
 
+# The rows that each report counts.
+REPORT_ROWS = {"borough": borough_report_rows, "reasons": in_service_hours, "companies": company_report_rows}
+
+
 @dataclass
 class LatencyWriter:
-    """Stamps closed windows with the emission wall clock and writes them."""
+    """Writes closed windows to ``windows``, then their latency to ``latency``."""
 
     output_dir: str
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        windows = os.path.join(self.output_dir, "windows", f"epoch={epoch_id}")
+        batch.write.mode("overwrite").parquet(windows)
         emitted_at = datetime.datetime.now(datetime.timezone.utc)
-        rows = batch.select(
+        rows = batch.sparkSession.read.schema(batch.schema).parquet(windows).select(
             "window_start", "n_rows", "last_arrival",
             F.lit(emitted_at).cast("timestamp").alias("emitted_at"),
         ).withColumn("latency_ms", F.unix_millis("emitted_at") - F.unix_millis("last_arrival"))
-        rows.write.mode("overwrite").parquet(os.path.join(self.output_dir, f"epoch={epoch_id}"))
+        rows.write.mode("overwrite").parquet(os.path.join(self.output_dir, "latency", f"epoch={epoch_id}"))
 
 
-def window_arrivals(lines: DataFrame, hours: int) -> DataFrame:
-    """Per closed window of the borough report: rows and their last arrival."""
-    stamped = lines.select("value", F.current_timestamp().alias("arrived_at"))
+def window_arrivals(lines: DataFrame, hours: int, report: str = "borough", live: bool = False) -> DataFrame:
+    """Per closed window of ``report``: rows and their last arrival, which is
+    ``ingest_ts`` on a ``live`` topic."""
+    stamped = lines.select("value", (F.col("ingest_ts") if live else F.current_timestamp()).alias("arrived_at"))
     bus_log = decode_bus_log(stamped).withWatermark("occurred_on", WATERMARK_DELAY)
-    keep = borough_report_rows()
+    keep = REPORT_ROWS[report]()
     per_window = bus_log.groupBy(tumbling_window("occurred_on", hours).alias("window")).agg(
         F.count_if(keep).alias("n_rows"),
         F.max(F.when(keep, F.col("arrived_at"))).alias("last_arrival"),
@@ -56,20 +63,21 @@ def window_arrivals(lines: DataFrame, hours: int) -> DataFrame:
 
 
 def live_window_latency(spark: SparkSession, tables_dir: str, hours: int = 24, run_dir: str | None = None,
-                        bootstrap_servers: str | None = None) -> DataFrame:
-    """Run the borough report over the topic and return, per emitted window,
-    its wall-clock emission latency in milliseconds."""
+                        bootstrap_servers: str | None = None, report: str = "borough") -> DataFrame:
+    """Run the windows of ``report`` (borough, reasons or companies) over the
+    topic and return, per emitted window, its wall-clock emission latency in
+    milliseconds."""
     run_dir = run_dir or new_run_dir(spark, "topic-live-latency")
     out = os.path.join(run_dir, "output")
     query = (
-        window_arrivals(topic_line_stream(spark, tables_dir, bootstrap_servers), hours)
+        window_arrivals(topic_line_stream(spark, tables_dir, bootstrap_servers), hours, report, live=bool(bootstrap_servers))
         .writeStream.outputMode("append").foreachBatch(LatencyWriter(out))
         .option("checkpointLocation", os.path.join(run_dir, "checkpoint"))
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
     try:
-        return spark.read.schema(f"{LATENCY_SCHEMA}, epoch BIGINT").parquet(out).drop("epoch")
+        return spark.read.schema(f"{LATENCY_SCHEMA}, epoch BIGINT").parquet(os.path.join(out, "latency")).drop("epoch")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -151,14 +151,16 @@ def read_report_lines(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def run_report_stream(lines: DataFrame, report: str, hours: int, run_dir: str,
-                      k: int | None = None, flush_closed_windows: bool = True) -> DataFrame:
+                      k: int | None = None, flush_closed_windows: bool = True,
+                      available_now: bool = True) -> DataFrame:
     """Run a report stream over everything available now and return its rows.
 
     ``run_dir`` holds ``checkpoint`` and ``output``; running again on the same
-    folder resumes from the checkpoint.
+    folder resumes from the checkpoint. Without ``available_now`` the stream
+    goes on taking new input until it is stopped.
     """
     query = start_report_stream(lines, report, hours, os.path.join(run_dir, "output"),
                                 os.path.join(run_dir, "checkpoint"), k=k,
-                                flush_closed_windows=flush_closed_windows)
+                                available_now=available_now, flush_closed_windows=flush_closed_windows)
     query.awaitTermination()
     return read_report_output(lines.sparkSession, os.path.join(run_dir, "output"), report)

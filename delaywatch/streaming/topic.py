@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from delaywatch.session import new_run_dir, use_utc
 from delaywatch.sources import read_topic, read_topic_archive, topic_lines
+from delaywatch.sources.topic import TOPIC
 from delaywatch.streaming.reports import run_report_stream
 
 
@@ -20,12 +21,12 @@ ARCHIVE_FILES = 64
 
 def topic_line_stream(spark: SparkSession, tables_dir: str | None = None,
                       bootstrap_servers: str | None = None,
-                      max_offsets_per_trigger: int | None = None) -> DataFrame:
+                      max_offsets_per_trigger: int | None = None, topic: str = TOPIC) -> DataFrame:
     """Stream of topic records as text lines with ``ingest_ts``; on a live
-    topic ``max_offsets_per_trigger`` bounds each micro-batch."""
+    ``topic`` ``max_offsets_per_trigger`` bounds each micro-batch."""
     use_utc(spark)
     if bootstrap_servers:
-        records = read_topic(spark, bootstrap_servers, max_offsets_per_trigger=max_offsets_per_trigger)
+        records = read_topic(spark, bootstrap_servers, topic, max_offsets_per_trigger=max_offsets_per_trigger)
     else:
         records = read_topic_archive(spark, f"{tables_dir}/report_messages.parquet", streaming=True,
                                      files_per_trigger=ARCHIVE_FILES)
@@ -34,11 +35,13 @@ def topic_line_stream(spark: SparkSession, tables_dir: str | None = None,
 
 def topic_report(spark: SparkSession, tables_dir: str, report: str, hours: int,
                  run_dir: str | None = None, bootstrap_servers: str | None = None,
-                 max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Run one report over the topic and return the windows it emitted."""
+                 max_offsets_per_trigger: int | None = None, topic: str = TOPIC,
+                 available_now: bool = True) -> DataFrame:
+    """Run one report over the topic and return the windows it emitted; see
+    :func:`~delaywatch.streaming.reports.run_report_stream`."""
     run_dir = run_dir or new_run_dir(spark, f"topic-{report}-{int(hours)}h")
-    lines = topic_line_stream(spark, tables_dir, bootstrap_servers, max_offsets_per_trigger)
-    return run_report_stream(lines, report, hours, run_dir)
+    lines = topic_line_stream(spark, tables_dir, bootstrap_servers, max_offsets_per_trigger, topic)
+    return run_report_stream(lines, report, hours, run_dir, available_now=available_now)
 
 
 def stream_borough_delay_daily(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:

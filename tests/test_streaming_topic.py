@@ -2,8 +2,10 @@
 
 import datetime as dt
 import os
+import time
 from collections import Counter
 
+from pyspark.sql import functions as F
 
 from delaywatch.sources import read_topic_archive, topic_lines
 from delaywatch.streaming import heavy_hitters, latency, reports
@@ -71,6 +73,30 @@ def test_bounded_heavy_hitters_stay_within_bounds(spark, tmp_path):
         assert [r.reason for r in am if r.rank == 1] == ["Heavy Traffic"]
 
 
+def test_each_approximate_window_is_emitted_once(spark, tmp_path):
+    """The third file has a row of a window that the second one closes; it still counts."""
+    folder, run = str(tmp_path / "topic"), str(tmp_path / "run")
+    first = [_row(1, 6, i, reason=f"R{i % 5}") for i in range(30)]
+    _write_batches(spark, folder, [first, [_row(3, 6, 5)], [_row(1, 7, 5, reason="R0")], [_row(6, 6, 5)], [_row(9, 6, 5)]])
+    heavy_hitters.start_approx_top_reasons(_lines(spark, folder), os.path.join(run, "out"),
+                                           os.path.join(run, "ck"), 24, salts=8).awaitTermination()
+    got = reports.read_report_output(spark, os.path.join(run, "out"), "reasons").collect()
+    keys = [(r.window_start, r.slot, r.rank) for r in got]
+    assert len(keys) == len(set(keys))
+    assert [(r.reason, r.n_events) for r in got if (r.window_start.day, r.slot, r.rank) == (1, "AM", 1)] == [("R0", 7)]
+
+
+def test_latency_includes_the_write(spark, tmp_path):
+    @F.udf("long")
+    def slow(n):
+        time.sleep(1.5)
+        return n
+
+    rows = spark.createDataFrame([(T0, 2, dt.datetime.now(dt.timezone.utc))], "window_start TIMESTAMP, n_rows BIGINT, last_arrival TIMESTAMP")
+    latency.LatencyWriter(str(tmp_path))(rows.withColumn("n_rows", slow("n_rows")), 0)
+    assert spark.read.parquet(str(tmp_path / "latency")).first().latency_ms >= 1500
+
+
 def test_live_latency_is_measured_per_emitted_window(spark, tmp_path):
     folder = str(tmp_path / "topic")
     _write_batches(spark, folder, [[_row(1, 6, 10), _row(1, 8, 20)], [_row(2, 6, 5)], [_row(3, 6, 1)]])
@@ -80,6 +106,6 @@ def test_live_latency_is_measured_per_emitted_window(spark, tmp_path):
              .foreachBatch(latency.LatencyWriter(os.path.join(run, "out")))
              .option("checkpointLocation", os.path.join(run, "ck")).trigger(availableNow=True).start())
     query.awaitTermination()
-    got = spark.read.parquet(os.path.join(run, "out")).orderBy("window_start").collect()
+    got = spark.read.parquet(os.path.join(run, "out", "latency")).orderBy("window_start").collect()
     assert [(r.window_start.day, r.n_rows) for r in got] == [(1, 2), (2, 1)]
     assert all(r.latency_ms >= 0 and r.emitted_at >= r.last_arrival for r in got)
