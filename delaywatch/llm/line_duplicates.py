@@ -135,11 +135,11 @@ def drop_duplicate_lines(docs: DataFrame, least_percent: int = 80, id_column: st
 
     All columns stay as they are but for the text. Documents that lose every
     line are left out; documents without repeated lines, without text or
-    without an id stay unchanged.
+    without an id stay unchanged. Repeated rows of a document are treated alike.
     """
     found = duplicate_lines(docs, least_percent, id_column, text_column)
     drop = found.groupBy(F.col(id_column).alias("_doc")).agg(
-        F.collect_list(F.when(~F.col("kept"), F.col("line"))).alias("_drop"), F.count("*").alias("_lines"))
+        F.collect_set(F.when(~F.col("kept"), F.col("line"))).alias("_drop"), F.count_distinct("line").alias("_lines"))
     joined = docs.join(drop.where(F.size("_drop") > 0), F.col(id_column) == F.col("_doc"), "left")
     joined = joined.where(F.col("_doc").isNull() | (F.size("_drop") < F.col("_lines")))
     gone = F.map_from_arrays("_drop", F.transform("_drop", lambda x: F.lit(True)))
