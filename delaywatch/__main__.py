@@ -16,7 +16,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from delaywatch.plans.cleaning import persist_bus_log, reject_counts, quarantine_rejected_lines
+from delaywatch.plans.cleaning import persist_bus_log, reject_counts
 from delaywatch.plans.select import ALLOWED, UnsupportedReport, run_selected_report
 from delaywatch.session import build_session
 from delaywatch.sources.topic import TOPIC
@@ -64,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "persist":
         table = persist_bus_log(spark, args.tables, output_dir=args.out)
         print(f"decoded {table.count()} lines")
-        for row in reject_counts(quarantine_rejected_lines(spark, args.tables)).collect():
+        for row in reject_counts(spark.read.parquet(f"{args.out}/quarantine")).collect():
             print(f"rejected {row['count']} lines: {row['reject_reason']}")
     else:
         if (args.query, args.hours) not in ALLOWED:

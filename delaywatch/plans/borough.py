@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,22 +11,24 @@ from delaywatch.functions import window_start_of
 from delaywatch.operators.decode import DECODED
 from delaywatch.plans.cleaning import with_bus_log
 from delaywatch.plans.inputs import report_rows
+from delaywatch.plans.output import publish, publish_lines
 
 WINDOW_SIZES = (24, 168, 720)
 
 
+def borough_delays(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
+    """``window_start, boro, avg_delay`` per ``hours``-hour window, not yet computed."""
+    return windowed.borough_delay(report_rows(spark, tables_dir), hours)
+
+
 def borough_delay_report(spark: SparkSession, tables_dir: str, hours: int = 24,
                          output_dir: str | None = None) -> DataFrame:
-    """``window_start, boro, avg_delay`` per ``hours``-hour window.
+    """Write :func:`borough_delays` as a report, one line per window.
 
-    With ``output_dir``, also writes the rendered report, one line per window,
-    as ``outputquery1_<hours>.out`` (overwriting).
+    The report is ``outputquery1_<hours>.out`` in ``output_dir``, overwritten;
+    without one, in a fresh folder of the run. Returns the written rows.
     """
-    averages = windowed.borough_delay(report_rows(spark, tables_dir), hours)
-    if output_dir:
-        render.write_report(render.render_borough_report(averages),
-                            os.path.join(output_dir, render.report_file_name(1, hours)))
-    return averages
+    return publish(borough_delays(spark, tables_dir, hours), render.render_borough_report, render.report_file_name(1, hours), output_dir)
 
 
 def borough_delay_daily(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,12 +86,12 @@ BOROUGH_DELAY_ALL_SIZES_SQL = with_bus_log(
 
 def window_result_lists(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
     """One row per window with all (boro, avg_delay) results, sorted by boro."""
-    return ranking.window_result_lists(borough_delay_report(spark, tables_dir, hours))
+    return ranking.window_result_lists(borough_delays(spark, tables_dir, hours))
 
 
 def borough_rank_by_average(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
     """Every borough of each window ranked by average delay, highest first."""
-    return ranking.rank_by_average(borough_delay_report(spark, tables_dir, hours))
+    return ranking.rank_by_average(borough_delays(spark, tables_dir, hours))
 
 
 BOROUGH_RANK_BY_AVERAGE_SQL = (
@@ -104,10 +104,8 @@ BOROUGH_RANK_BY_AVERAGE_SQL = (
 def render_borough_report(spark: SparkSession, tables_dir: str, hours: int = 24,
                           output_dir: str | None = None) -> DataFrame:
     """The daily borough report as text lines, one per window."""
-    lines = render.render_borough_report(borough_delay_report(spark, tables_dir, hours))
-    if output_dir:
-        render.write_report(lines, os.path.join(output_dir, render.report_file_name(1, hours)))
-    return lines
+    lines = render.render_borough_report(borough_delays(spark, tables_dir, hours))
+    return publish_lines(lines, render.report_file_name(1, hours), output_dir)
 
 
 def java_double_text_sql(x: str) -> str:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaywatch.operators import decode as dec
 from delaywatch.operators import filters as flt
 from delaywatch.plans.inputs import bus_log, report_lines
+from delaywatch.plans.output import output_folder, write_table
+from delaywatch.session import new_run_dir
 from delaywatch.sources import report_file_lines
 
 # DuckDB: every line of report_lines with 21 fields, with its raw and cleaned
@@ -172,17 +172,19 @@ KNOWN_COMPANY_REPORTS_SQL = with_bus_log("SELECT * FROM bus_log WHERE company IS
 def quarantine_rejected_lines(spark: SparkSession, tables_dir: str,
                               output_dir: str | None = None) -> DataFrame:
     """Non-header lines that cannot be decoded, with ``n_fields`` and
-    ``reject_reason`` ('field_count' or 'bad_time'). With ``output_dir`` the
-    rejects are written as the quarantine table and the counts per reason are
-    returned by :func:`reject_counts`."""
+    ``reject_reason`` ('field_count' or 'bad_time').
+
+    Writes them as the table ``quarantine`` in ``output_dir``, or in a fresh
+    folder, logs their number per reason and returns the written table."""
     lines = report_file_lines(report_lines(spark, tables_dir, "line_id", "file_name", "line_no", "value"))
-    rejects = dec.rejected_lines(lines).select(
-        "line_id", "file_name", "line_no", "value", "n_fields", "reject_reason")
-    if output_dir:
-        path = os.path.join(output_dir, "quarantine")
-        rejects.write.mode("overwrite").parquet(path)
-        for row in reject_counts(spark.read.parquet(path)).collect():
-            LOG.info("quarantined %d lines: %s", row["count"], row["reject_reason"])
+    return _write_quarantine(lines, output_folder(lines, output_dir))
+
+
+def _write_quarantine(lines: DataFrame, folder: str) -> DataFrame:
+    rejects = write_table(dec.rejected_lines(lines).select(
+        "line_id", "file_name", "line_no", "value", "n_fields", "reject_reason"), f"{folder}/quarantine")
+    for row in reject_counts(rejects).collect():
+        LOG.info("quarantined %d lines: %s", row["count"], row["reject_reason"])
     return rejects
 
 
@@ -216,25 +218,23 @@ REJECT_REASON_COUNTS_SQL = (
 def persist_bus_log(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode all drop files once into ``bus_log`` partitioned by UTC day.
 
-    With ``output_dir``, writes ``bus_log`` (Parquet, partitioned by ``day``,
-    overwriting) and the quarantine of rejected lines, and returns the table
-    as written; a rerun replaces both with the same content.
+    Writes ``bus_log`` (Parquet, partitioned by ``day``) and the ``quarantine``
+    of rejected lines to ``output_dir``, or to a fresh folder, overwriting, and
+    returns ``bus_log`` as written; a rerun replaces both with the same content.
     """
-    lines = report_file_lines(report_lines(spark, tables_dir, "line_id", "line_no", "value"))
-    table = dec.decode_bus_log(lines).select(
-        "line_id",
-        F.date_from_unix_date(F.floor(F.unix_millis("occurred_on") / 86_400_000).cast("int")).alias("day"),
-        *dec.BUS_LOG_COLUMNS,
-    )
-    if not output_dir:
-        return table
-    path = os.path.join(output_dir, "bus_log")
+    lines = report_file_lines(report_lines(spark, tables_dir, "line_id", "file_name", "line_no", "value"))
+    decoded = F.col(dec.DECODED)
+    # Both tables start from one decoding; only rejected lines keep their text.
+    once = write_table(dec.decode_lines(lines, keep_value=True).withColumn("value", F.when(~decoded, F.col("value"))),
+                       f"{new_run_dir(spark, 'persist')}/decoded")
+    folder = output_folder(lines, output_dir)
+    day = F.date_from_unix_date(F.floor(F.unix_millis("occurred_on") / 86_400_000).cast("int"))
+    table = once.where(decoded).select("line_id", day.alias("day"), *dec.BUS_LOG_COLUMNS)
     # Sorting within tasks makes each task write one file per day it holds,
     # without moving a whole (possibly hot) day into a single task.
-    table.sortWithinPartitions("day").write.mode("overwrite").partitionBy("day").parquet(path)
-    quarantine_rejected_lines(spark, tables_dir, output_dir)
-    written = spark.read.parquet(path)
-    LOG.info("decoded %d lines into %s", written.count(), path)
+    written = write_table(table.sortWithinPartitions("day"), f"{folder}/bus_log", "day")
+    LOG.info("decoded %d lines into %s/bus_log", written.count(), folder)
+    _write_quarantine(once.where(~decoded).select("line_id", "file_name", "line_no", "value"), folder)
     return written.select("line_id", "day", *dec.BUS_LOG_COLUMNS)
 
 

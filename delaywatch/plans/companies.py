@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from delaywatch.operators import decode as dec
 from delaywatch.operators.decode import DECODED
 from delaywatch.plans.cleaning import with_bus_log, with_cleaned_lines
 from delaywatch.plans.inputs import report_lines, report_rows
+from delaywatch.plans.output import publish, publish_lines
 
 
 def company_severity_counts(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
@@ -51,17 +50,15 @@ def company_scores_sql(hours: int) -> str:
 COMPANY_SCORES_SQL = company_scores_sql(24)
 
 
+def top_companies(spark: SparkSession, tables_dir: str, hours: int = 24, k: int = 5) -> DataFrame:
+    """``window_start, rank, company, score``: top ``k`` companies per window."""
+    return ranking.top_companies(company_scores(spark, tables_dir, hours), k)
+
+
 def top_companies_report(spark: SparkSession, tables_dir: str, hours: int = 24, k: int = 5,
                          output_dir: str | None = None) -> DataFrame:
-    """``window_start, rank, company, score``: top ``k`` companies per window.
-
-    With ``output_dir``, also writes ``outputquery3_<hours>.out``.
-    """
-    top = ranking.top_companies(company_scores(spark, tables_dir, hours), k)
-    if output_dir:
-        render.write_report(render.render_company_report(top),
-                            os.path.join(output_dir, render.report_file_name(3, hours)))
-    return top
+    """Write :func:`top_companies` as the report ``outputquery3_<hours>.out`` and return the written rows."""
+    return publish(top_companies(spark, tables_dir, hours, k), render.render_company_report, render.report_file_name(3, hours), output_dir)
 
 
 def top_companies_daily(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,10 +87,8 @@ TOP_COMPANIES_WEEKLY_SQL = top_companies_sql(168)
 def render_company_report(spark: SparkSession, tables_dir: str, hours: int = 24,
                           output_dir: str | None = None) -> DataFrame:
     """The daily top-companies report as text lines, one per window."""
-    lines = render.render_company_report(top_companies_report(spark, tables_dir, hours))
-    if output_dir:
-        render.write_report(lines, os.path.join(output_dir, render.report_file_name(3, hours)))
-    return lines
+    lines = render.render_company_report(top_companies(spark, tables_dir, hours))
+    return publish_lines(lines, render.report_file_name(3, hours), output_dir)
 
 
 # DuckDB: the daily company report lines; scores are exact tenths, which

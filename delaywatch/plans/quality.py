@@ -26,6 +26,7 @@ from delaywatch.operators.filters import (
 )
 from delaywatch.plans.cleaning import CLEANED_LINES_SQL, with_bus_log
 from delaywatch.plans.inputs import report_lines
+from delaywatch.plans.output import output_folder
 from delaywatch.session import cut_lineage
 from delaywatch.sources import report_file_lines
 
@@ -177,16 +178,24 @@ def upsert_batch(spark: SparkSession, incoming: DataFrame, output_path: str,
     return spark.read.parquet(output_path)
 
 
-def upsert_bus_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_bus_log(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """One current row per report number: the latest revision wins.
 
     Latest means greatest ``updated_at`` (field 18; NULL lowest), then the
-    file that landed last, then the greatest ``line_id``. The same merge
-    applies batch by batch (:func:`delaywatch.operators.dedup.merge_versions`)
-    and gives the same table in any order.
+    file that landed last, then the greatest ``line_id``. The lines of each
+    landing year are one batch, merged into the snapshot of those before by
+    :func:`upsert_batch`; batches in any order give the same table. Snapshots
+    go to ``output_dir``, or to a fresh folder; the last one is returned.
     """
-    rows = report_versions(report_lines(spark, tables_dir, "line_id", "file_modified", "value"))
-    return dedup.current_versions(rows).select(*dedup.VERSION_COLUMNS)
+    lines = report_lines(spark, tables_dir, "line_id", "file_modified", "value")
+    folder, current = output_folder(lines, output_dir), None
+    landed = F.year("file_modified")
+    years = [row[0] for row in lines.select(landed).distinct().collect()]
+    for year in sorted(years, key=lambda y: y or 0) or [None]:
+        path = f"{folder}/current-{year or 'undated'}"
+        upsert_batch(spark, lines.where(landed.eqNullSafe(F.lit(year))), path, current)
+        current = path
+    return spark.read.parquet(current).select(*dedup.VERSION_COLUMNS)
 
 
 # DuckDB: the latest decoded version of each report.

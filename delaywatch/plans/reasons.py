@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from delaywatch.operators import ranking, render, windowed
 from delaywatch.plans.cleaning import with_bus_log
 from delaywatch.plans.inputs import report_rows
+from delaywatch.plans.output import publish, publish_lines
 
 
 def reason_slot_counts(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
@@ -28,18 +27,16 @@ def reason_slot_counts_sql(hours: int) -> str:
 REASON_SLOT_COUNTS_SQL = reason_slot_counts_sql(24)
 
 
-def top_reasons_report(spark: SparkSession, tables_dir: str, hours: int = 24, k: int = 3,
-                       output_dir: str | None = None) -> DataFrame:
+def top_reasons(spark: SparkSession, tables_dir: str, hours: int = 24, k: int = 3) -> DataFrame:
     """``window_start, slot, rank, reason, n_events``: top ``k`` reasons per
-    slot; every reason of a window enters both rankings, zero counts included.
+    slot; every reason of a window enters both rankings, zero counts included."""
+    return ranking.top_reasons(reason_slot_counts(spark, tables_dir, hours), k)
 
-    With ``output_dir``, also writes ``outputquery2_<hours>.out``.
-    """
-    top = ranking.top_reasons(windowed.reason_slot_counts(report_rows(spark, tables_dir), hours), k)
-    if output_dir:
-        render.write_report(render.render_reason_report(top),
-                            os.path.join(output_dir, render.report_file_name(2, hours)))
-    return top
+
+def top_reasons_report(spark: SparkSession, tables_dir: str, hours: int = 24, k: int = 3,
+                       output_dir: str | None = None) -> DataFrame:
+    """Write :func:`top_reasons` as the report ``outputquery2_<hours>.out`` and return the written rows."""
+    return publish(top_reasons(spark, tables_dir, hours, k), render.render_reason_report, render.report_file_name(2, hours), output_dir)
 
 
 def top_reasons_daily(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,10 +69,8 @@ TOP_REASONS_WEEKLY_SQL = top_reasons_sql(168)
 def render_reason_report(spark: SparkSession, tables_dir: str, hours: int = 24,
                          output_dir: str | None = None) -> DataFrame:
     """The daily top-reasons report as text lines, one per window."""
-    lines = render.render_reason_report(top_reasons_report(spark, tables_dir, hours))
-    if output_dir:
-        render.write_report(lines, os.path.join(output_dir, render.report_file_name(2, hours)))
-    return lines
+    lines = render.render_reason_report(top_reasons(spark, tables_dir, hours))
+    return publish_lines(lines, render.report_file_name(2, hours), output_dir)
 
 
 RENDER_REASON_REPORT_SQL = (

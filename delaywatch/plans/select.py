@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from delaywatch.operators import render
 from delaywatch.plans.borough import borough_delay_report
 from delaywatch.plans.companies import top_companies_report
 from delaywatch.plans.reasons import top_reasons_report
@@ -15,7 +12,7 @@ from delaywatch.plans.reasons import top_reasons_report
 # 3 = top companies.
 ALLOWED = ((1, 24), (1, 168), (1, 720), (2, 24), (2, 168), (3, 24), (3, 168))
 
-_RENDER = {1: render.render_borough_report, 2: render.render_reason_report, 3: render.render_company_report}
+_REPORTS = {1: borough_delay_report, 2: top_reasons_report, 3: top_companies_report}
 
 
 class UnsupportedReport(ValueError):
@@ -27,8 +24,8 @@ def run_selected_report(spark: SparkSession, tables_dir: str, query: int = 1, ho
     """Rows of report ``query`` at window size ``hours``.
 
     Unsupported pairs raise :class:`UnsupportedReport` naming the allowed
-    pairs, before anything is read or written. With ``output_dir``, writes the
-    rendered report to ``outputquery<query>_<hours>.out`` (overwriting).
+    pairs, before anything is read or written. The rendered report goes to
+    ``outputquery<query>_<hours>.out`` in ``output_dir``, or in a fresh folder.
     """
     try:
         pair = (int(query), int(hours))
@@ -38,12 +35,4 @@ def run_selected_report(spark: SparkSession, tables_dir: str, query: int = 1, ho
         allowed = ", ".join(f"({q}, {h})" for q, h in ALLOWED)
         raise UnsupportedReport(f"unsupported report (query, hours) = ({query}, {hours}); allowed: {allowed}")
     q, h = pair
-    if q == 1:
-        rows = borough_delay_report(spark, tables_dir, h)
-    elif q == 2:
-        rows = top_reasons_report(spark, tables_dir, h)
-    else:
-        rows = top_companies_report(spark, tables_dir, h)
-    if output_dir:
-        render.write_report(_RENDER[q](rows), os.path.join(output_dir, render.report_file_name(q, h)))
-    return rows
+    return _REPORTS[q](spark, tables_dir, h, output_dir=output_dir)

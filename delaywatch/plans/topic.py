@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaywatch.operators import dedup, render, windowed
 from delaywatch.operators.decode import decode_lines
 from delaywatch.plans.inputs import topic_records
+from delaywatch.plans.output import publish
 from delaywatch.sources import topic_lines
 
 
@@ -50,10 +49,8 @@ def backfill_borough_delay_from_topic(spark: SparkSession, tables_dir: str, hour
     """Daily borough averages recomputed from everything retained in the
     topic, read once as a batch; nothing is late, every record counts.
 
-    With ``output_dir``, overwrites ``outputquery1_<hours>.out`` there.
+    Overwrites ``outputquery1_<hours>.out`` in ``output_dir``, or writes it to
+    a fresh folder, and returns the written rows.
     """
     averages = windowed.borough_delay(decode_lines(topic_lines(topic_records(spark, tables_dir))), hours)
-    if output_dir:
-        render.write_report(render.render_borough_report(averages),
-                            os.path.join(output_dir, render.report_file_name(1, hours)))
-    return averages
+    return publish(averages, render.render_borough_report, render.report_file_name(1, hours), output_dir)

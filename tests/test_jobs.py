@@ -8,7 +8,7 @@ import re
 import pytest
 
 from delaywatch.operators import render
-from delaywatch.plans import borough, cleaning, companies, reasons, select
+from delaywatch.plans import borough, cleaning, companies, metrics, reasons, select, topic
 from delaywatch.sources import read_drop_files, report_file_lines
 
 
@@ -19,7 +19,7 @@ def _plan(df):
     return buf.getvalue()
 
 
-@pytest.mark.parametrize("job", [borough.borough_delay_daily, reasons.top_reasons_daily, companies.top_companies_daily,
+@pytest.mark.parametrize("job", [borough.borough_delays, reasons.top_reasons, companies.top_companies,
                                  borough.borough_delay_all_sizes])
 def test_report_plans_stay_in_the_jvm(spark, sf001, job):
     plan = _plan(job(spark, sf001))
@@ -38,7 +38,7 @@ def test_report_plans_stay_in_the_jvm(spark, sf001, job):
 def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(companies.top_companies_daily(spark, sf001))
+        plan = _plan(companies.top_companies(spark, sf001))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in plan
@@ -79,6 +79,23 @@ def test_persist_bus_log_writes_partitioned_tables(spark, sf001, tmp_path):
     assert sorted(map(tuple, again.collect())) == first
 
 
+@pytest.mark.parametrize("job, name", [
+    (borough.render_borough_report, "outputquery1_24.out"), (reasons.render_reason_report, "outputquery2_24.out"),
+    (companies.render_company_report, "outputquery3_24.out"), (metrics.render_latency_report, "latency_query1_720.out"),
+    (metrics.render_reason_latency_report, "latency_query2_168.out"), (topic.backfill_borough_delay_from_topic, "outputquery1_24.out")])
+def test_rendered_reports_are_written_in_window_order(spark, sf0001, tmp_path, job, name):
+    rows = job(spark, sf0001, output_dir=str(tmp_path))
+    written = [r.value for r in spark.read.text(str(tmp_path / name)).collect()]
+    lines = rows if "line" in rows.columns else render.render_borough_report(rows)
+    assert written and written == [r.line for r in lines.orderBy("window_start").collect()]
+
+
+def test_reason_marks_add_up(spark, sf0001):
+    top = metrics.top_reasons_latency(spark, sf0001).collect()
+    rates = metrics.reason_output_throughput(spark, sf0001).collect()
+    assert sum(r.n_marks for r in rates) == max(r.total_marks for r in rates) == len(top) + len({r.window_start for r in top})
+
+
 def test_drop_files_read_back_exactly(spark, sf0001, tmp_path):
     import pyarrow.parquet as pq
     table = pq.read_table(os.path.join(sf0001, "report_lines.parquet")).to_pylist()
