@@ -8,7 +8,8 @@ links. The best container is kept with those siblings that also hold text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -42,41 +43,68 @@ _ENDS = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
 }
-#: Words in a class, id or role that mark menus, notices, adverts, comments and other surroundings.
+#: Names of a class, id or role that mark menus, notices, adverts, comments and other surroundings.
 _SURROUNDING = frozenset(
     "ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
     "cookies consent disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices "
     "notification overlay pagination pager popup promo promotion promoted recommended related replies reply respond search "
     "share sharing sidebar signup skip social sponsor sponsored subscribe subscription tags toolbar widget".split())
+#: Words that such a name may also have, as in "comment-list"; any other word, as in "has-sidebar", gives it another meaning.
+_PLACES = frozenset("area bar block bottom box container inner item items left link links list main page primary right secondary "
+                    "section site top wrap wrapper".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Elements that no name marks as surroundings.
+_MAIN = frozenset("html body article main".split())
+#: Characters from which on text outside p and pre counts as a paragraph.
+_PARAGRAPH = 80
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "skipped", "points", "length", "linked")
+    __slots__ = ("tag", "parent", "skipped", "named", "points", "length", "linked")
 
-    def __init__(self, tag: str, parent: _Element | None, skipped: bool):
+    def __init__(self, tag: str, parent: _Element | None, skipped: bool, named: int = 0):
         self.tag, self.parent, self.skipped = tag, parent, skipped
+        self.named = named  # where the element's content starts, if its name marks it as surroundings
         self.points, self.length, self.linked = 0.0, 0, 0
 
 
-def _surrounds(attributes: str) -> bool:
-    """Whether an element's attributes mark it as hidden or as no part of the main text."""
+def _marks(attributes: str) -> tuple[bool, bool]:
+    """Whether an element's attributes hide it, and whether a whole name among them marks it as surroundings."""
     if not attributes or attributes.isspace():
-        return False
-    if _HIDDEN.search(attributes):
-        return True
-    for name, *values in _ATTRIBUTE.findall(attributes):
+        return False, False
+    hidden, named = bool(_HIDDEN.search(attributes)), False
+    for attribute, *values in _ATTRIBUTE.findall(attributes):
         value = "".join(values)
-        if name.lower() == "style":
-            if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
-                return True
-        elif any(w.lower() in _SURROUNDING for w in _NAME_WORDS.findall(value)):
-            return True
-    return False
+        if attribute.lower() == "style":
+            hidden = hidden or bool(re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I))
+            continue
+        for name in value.split():
+            words = {w.lower() for w in _NAME_WORDS.findall(name)}
+            named = named or bool(words & _SURROUNDING) and words <= _SURROUNDING | _PLACES
+    return hidden, named
 
 
-def _blocks(page: str) -> Iterator[tuple[_Element, str, int]]:
-    """The page's blocks of text outside its surroundings: innermost element, text, characters in links."""
+def _wrappers(page: str) -> set[int]:
+    """Where elements start that are named like surroundings but hold most of the page's paragraph text."""
+    total, held = 0, Counter()
+    for element, text, linked in _blocks(page, None):
+        while element.parent and element.tag not in _BLOCK:
+            element = element.parent
+        if element.tag in ("p", "pre") or len(text) >= _PARAGRAPH:
+            total += len(text) - linked
+            while element:
+                if element.named:
+                    held[element.named] += len(text) - linked
+                element = element.parent
+    return {at for at, n in held.items() if 2 * n > total}
+
+
+def _blocks(page: str, wrappers: Container[int] | None) -> Iterator[tuple[_Element, str, int]]:
+    """The page's blocks of text outside its surroundings: innermost element, text, characters in links.
+
+    Elements named like surroundings are left out unless they start at one of
+    ``wrappers``; with None, all of them stay.
+    """
     root = here = _Element("", None, False)
     texts: list[str] = []
     linked = links = at = 0
@@ -128,13 +156,16 @@ def _blocks(page: str) -> Iterator[tuple[_Element, str, int]]:
                     here = element.parent
             if tag in _VOID:
                 continue
-            skipped = here.skipped or tag in _ASIDE or tag not in ("html", "body") and _surrounds(attributes)
+            hidden, named = _marks(attributes)
+            named = named and tag not in _MAIN
+            skipped = (here.skipped or tag in _ASIDE or hidden and tag not in ("html", "body")
+                       or named and wrappers is not None and at not in wrappers)
             if tag in _RAW:
                 stop = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
                 at = stop.end() if stop else len(page)
                 continue
             if not attributes.endswith("/") or tag in _BLOCK or tag == "a":
-                here = _Element(tag, here, skipped)
+                here = _Element(tag, here, skipped, at if named else 0)
         links = 0
         element = here
         while element.parent and element.tag not in _BLOCK:
@@ -146,7 +177,8 @@ def _blocks(page: str) -> Iterator[tuple[_Element, str, int]]:
 def main_text(page: str | None) -> str:
     """The main text of one page: its blocks in page order, joined by a space; empty if there is none."""
     blocks = []
-    for element, text, linked in _blocks(page or ""):
+    page = page or ""
+    for element, text, linked in _blocks(page, _wrappers(page)):
         while element.parent and element.tag not in _BLOCK:
             element = element.parent
         blocks.append((element, text, linked))
