@@ -19,19 +19,30 @@ from delaywatch.llm.similar_sets import linked_sets
 from delaywatch.llm.words import fold_case, is_space, mix, range_hashes, slices, text_buffers
 from delaywatch.session import ship_package
 
-#: Bytes of a shingle: eight letters, fewer beyond ASCII. A shorter line is equal to another or unlike it.
-SHINGLE = 8
+#: Characters of a shingle, so few that lines of 40 characters stay similar when one changes. A shorter line is equal to another or unlike it.
+SHINGLE = 4
 
 #: Lines of similarity 0.8 agree on a band with a probability of 0.985, unlike lines practically never.
 BANDS, BAND_ROWS = 8, 4
 
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(8).integers(0, 1 << 31, BANDS * BAND_ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-def _shingles(data: np.ndarray) -> np.ndarray:
-    """The SHINGLE bytes from each position on as one number."""
-    data = np.ascontiguousarray(data)
-    return np.ndarray(max(0, len(data) - SHINGLE + 1), "<u8", data, strides=(1,)).copy()
+def _shingles(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of the SHINGLE characters from each character on, and where in the UTF-8 bytes the characters start."""
+    starts = np.flatnonzero((data & np.uint8(0xC0)) != 0x80)
+    letters = data[starts].astype(np.uint64)
+    if len(starts) < len(data):  # the bytes of a character as one number
+        width = np.diff(np.append(starts, len(data)))
+        for k in range(1, 4):
+            longer = np.flatnonzero(width > k)
+            letters[longer] |= data[starts[longer] + k].astype(np.uint64) << np.uint64(8 * k)
+    hashes = np.zeros(max(0, len(letters) - SHINGLE + 1), np.uint64)
+    for k in range(SHINGLE):
+        hashes *= _BASE
+        hashes += letters[k : k + len(hashes)]
+    return mix(hashes), starts
 
 
 def _lines_of(texts: pa.Array) -> Iterator[tuple]:
@@ -53,21 +64,27 @@ def _lines_of(texts: pa.Array) -> Iterator[tuple]:
         yield i + row[full], number[full], first, last, range_hashes(part, first, last).view(np.int64), part
 
 
-def _bands(part: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """The band hashes of each line, one row of BANDS for a line of SHINGLE bytes or more."""
-    hashed = np.append((mix(_shingles(part)) >> np.uint64(32)).astype(np.uint32), np.uint32(0))
-    spans = np.stack([first, last - SHINGLE + 1], axis=1).ravel()
+def _bands(part: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which lines have SHINGLE characters or more, and their band hashes, one row of BANDS for each."""
+    shingles, starts = _shingles(part)
+    first, last = np.searchsorted(starts, first), np.searchsorted(starts, last)
+    long = np.flatnonzero(last - first >= SHINGLE)
+    first, last = first[long], last[long]
     out = np.empty((len(first), BANDS), np.uint64)
+    if not len(long):
+        return long, out.view(np.int64)
+    hashed = np.append((shingles >> np.uint64(32)).astype(np.uint32), np.uint32(0))
+    spans = np.stack([first, last - SHINGLE + 1], axis=1).ravel()
     for band in range(BANDS):
         key = np.full(len(first), band, np.uint64)
         for factor in _FACTORS[band * BAND_ROWS : (band + 1) * BAND_ROWS]:
             key = mix(key + np.minimum.reduceat(hashed * factor, spans)[::2])
         out[:, band] = key
-    return out.view(np.int64)
+    return long, out.view(np.int64)
 
 
 def _sets_of(texts: pa.Array) -> list[np.ndarray]:
-    return [np.unique(_shingles(np.frombuffer(t.as_py().encode(), np.uint8))) for t in texts]
+    return [np.unique(_shingles(np.frombuffer(t.as_py().encode(), np.uint8))[0]) for t in texts]
 
 
 def duplicate_lines(docs: DataFrame, least_percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -88,15 +105,12 @@ def duplicate_lines(docs: DataFrame, least_percent: int = 80, id_column: str = "
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, number, first, last, line, part in _lines_of(batch.column(1)):
-                bands = np.zeros((len(row), BANDS), np.int64)
-                long = np.flatnonzero(last - first >= SHINGLE)
-                if len(long):
-                    bands[long] = _bands(part, first[long], last[long])
+                long, bands = _bands(part, first, last)
                 counts = np.zeros(len(row) + 1, np.int32)
                 counts[long + 1] = BANDS
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row)), pa.array(number, pa.int32()), pa.array(line),
-                     pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), pa.array(bands[long].ravel()))],
+                     pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), pa.array(bands.ravel()))],
                     ["doc", "line", "id", "bands"])
 
     lines = scratch.write(texts.mapInArrow(sign, "doc long, line int, id long, bands array<long>"), "lines")
