@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaywatch.llm.fill_in_middle import fill_in_middle, restored_text
 from delaywatch.llm.id_files import read_token_files, write_token_files
 from delaywatch.llm.line_duplicates import duplicate_lines
+from delaywatch.llm.mixing import letter_share, mix_sources
 from delaywatch.llm.packing import pack_documents
 from delaywatch.llm.page_text import extract_main_text
 from delaywatch.llm.pitman_yor import score_texts
@@ -93,3 +95,16 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _remainder("doc_id", 7) == 2
     scores = score_texts(_table(spark, folder, "documents").withColumn("train", ~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of all documents rearranged to fill in a middle part, with digests of the output and of the text restored from it."""
+    rows = fill_in_middle(_table(spark, folder, "documents"), seed=42, percent=50, spm_percent=80)
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes whose sources weigh 5, 2 and 1 in turn."""
+    mixed = mix_sources(_table(spark, folder, "documents"), [5, 2, 1], quality=letter_share(F.col("text")))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
