@@ -23,13 +23,15 @@ _SHIFTS = (48, 36, 0)
 
 
 def word_count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    """Words of a text, separated by white space; a null text has none."""
+    trimmed = F.rtrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
+    return F.char_length(F.regexp_replace(trimmed, r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+", "x")).cast("long")
 
 
-def letter_share(text: Column) -> Column:
-    """The share of letters among all characters but white space: low for tables, code and junk."""
-    letters = F.char_length(F.regexp_replace(text, r"[^\p{L}]+", ""))
-    return letters / F.char_length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", ""))
+def prose_quality(text: Column) -> Column:
+    """1 for texts whose words have 3 to 12 characters on average with the space after them, as prose has; a quarter for tables, lists of signs and junk."""
+    mean = F.char_length(text) / F.nullif(word_count(text), F.lit(0))
+    return F.when(mean.between(3, 12), 1.0).otherwise(0.25)
 
 
 def source_targets(sizes: DataFrame, limit: int = 3) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from delaywatch.llm.fill_in_middle import fill_in_middle, restored_text
 from delaywatch.llm.id_files import read_token_files, write_token_files
 from delaywatch.llm.line_duplicates import duplicate_lines
-from delaywatch.llm.mixing import letter_share, mix_sources
+from delaywatch.llm.mixing import prose_quality, mix_sources
 from delaywatch.llm.packing import pack_documents
 from delaywatch.llm.page_text import extract_main_text
 from delaywatch.llm.pitman_yor import score_texts
@@ -106,5 +106,5 @@ def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix takes whose sources weigh 5, 2 and 1 in turn."""
-    mixed = mix_sources(_table(spark, folder, "documents"), [5, 2, 1], quality=letter_share(F.col("text")))
+    mixed = mix_sources(_table(spark, folder, "documents"), [5, 2, 1], quality=prose_quality(F.col("text")))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
