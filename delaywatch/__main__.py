@@ -8,7 +8,10 @@ Commands:
   3 = top companies; sizes 24, 168, 720 for query 1 and 24, 168 otherwise).
 * ``persist`` -- decode all drop-file lines once into a day-partitioned
   ``bus_log`` table plus a quarantine of rejected lines.
+* ``reports`` -- all reports at every window size from one reading.
 * ``stream``  -- a streaming report over a drop folder or the Kafka topic.
+* ``stop``    -- stop the continuous streams of a run folder once their
+  micro-batch is written.
 """
 
 from __future__ import annotations
@@ -16,14 +19,14 @@ from __future__ import annotations
 import argparse
 import sys
 
+from delaywatch.plans.all_reports import write_all_reports
 from delaywatch.plans.cleaning import persist_bus_log, reject_counts
-from delaywatch.plans.select import ALLOWED, UnsupportedReport, run_selected_report
+from delaywatch.plans.select import UnsupportedReport, run_selected_report, supported_pair
 from delaywatch.session import build_session
 from delaywatch.sources.topic import TOPIC
 from delaywatch.streaming.files import file_report
-from delaywatch.streaming.topic import topic_report
-
-REPORTS = {1: "borough", 2: "reasons", 3: "companies"}
+from delaywatch.streaming.selected import REPORTS, run_selected_stream
+from delaywatch.streaming.stopping import request_stop
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -36,6 +39,13 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--query", type=int, default=1)
     rep.add_argument("--hours", type=int, default=24)
 
+    every = sub.add_parser("reports", help="write all reports at every window size")
+    every.add_argument("--tables", required=True)
+    every.add_argument("--out", required=True)
+
+    end = sub.add_parser("stop", help="stop the continuous streams of a run folder")
+    end.add_argument("--run-dir", required=True)
+
     per = sub.add_parser("persist", help="decode drop-file lines into bus_log and quarantine")
     per.add_argument("--tables", required=True)
     per.add_argument("--out", required=True)
@@ -66,17 +76,21 @@ def main(argv: list[str] | None = None) -> int:
         print(f"decoded {table.count()} lines")
         for row in reject_counts(spark.read.parquet(f"{args.out}/quarantine")).collect():
             print(f"rejected {row['count']} lines: {row['reject_reason']}")
+    elif args.command == "reports":
+        print(f"wrote {write_all_reports(spark, args.tables, args.out).count()} lines")
+    elif args.command == "stop":
+        print(f"asked {request_stop(spark, args.run_dir)} streams to stop")
     else:
-        if (args.query, args.hours) not in ALLOWED:
-            print(f"unsupported report ({args.query}, {args.hours}); allowed: {ALLOWED}", file=sys.stderr)
+        try:
+            if args.drop_dir:
+                query, hours = supported_pair(args.query, args.hours)
+                rows = file_report(spark, args.drop_dir, REPORTS[query], hours, args.run_dir, available_now=not args.continuous)
+            else:
+                rows = run_selected_stream(spark, None, args.query, args.hours, args.topic, args.run_dir, args.kafka,
+                                           args.max_offsets, until_stopped=args.continuous)
+        except UnsupportedReport as e:
+            print(e, file=sys.stderr)
             return 2
-        report = REPORTS[args.query]
-        if args.drop_dir:
-            rows = file_report(spark, args.drop_dir, report, args.hours, args.run_dir, available_now=not args.continuous)
-        else:
-            rows = topic_report(spark, "", report, args.hours, args.run_dir, bootstrap_servers=args.kafka,
-                                max_offsets_per_trigger=args.max_offsets, topic=args.topic,
-                                available_now=not args.continuous)
         print(f"{rows.count()} rows emitted so far")
     return 0
 

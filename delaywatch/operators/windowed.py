@@ -15,6 +15,8 @@ streams use ``window()``, whose end the watermark closes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,13 +52,15 @@ def _start(rows: DataFrame) -> Column:
     return F.col("window.start").alias("window_start") if "window" in rows.columns else F.col("window_start")
 
 
-def borough_delay_sums(rows: DataFrame, hours: int = 24, streaming: bool = False) -> DataFrame:
-    """Per window and borough: ``delay_sum`` and ``n_rows`` of report rows."""
+def borough_sums(rows: DataFrame) -> list[Column]:
+    """Aggregates ``delay_sum`` and ``n_rows`` over the rows of the borough report."""
     gate = _decoded(rows) & borough_report_rows()
-    return rows.groupBy(_window(hours, streaming), "boro").agg(
-        F.sum(F.when(gate, F.col("delay_min"))).alias("delay_sum"),
-        F.count_if(gate).alias("n_rows"),
-    )
+    return [F.sum(F.when(gate, F.col("delay_min"))).alias("delay_sum"), F.count_if(gate).alias("n_rows")]
+
+
+def borough_delay_sums(rows: DataFrame, hours: int = 24, streaming: bool = False, also_by: Sequence[str] = ()) -> DataFrame:
+    """Per window and borough (and ``also_by``): ``delay_sum`` and ``n_rows`` of report rows."""
+    return rows.groupBy(*also_by, _window(hours, streaming), "boro").agg(*borough_sums(rows))
 
 
 def borough_averages(sums: DataFrame) -> DataFrame:
@@ -75,6 +79,17 @@ def borough_delay(rows: DataFrame, hours: int = 24, streaming: bool = False) ->
     return borough_averages(borough_delay_sums(rows, hours, streaming))
 
 
+def reason_sums(rows: DataFrame) -> list[Column]:
+    """Aggregates ``am_count`` and ``pm_count`` over the rows in service hours."""
+    gate = _decoded(rows) & in_service_hours()
+    return [F.count_if(gate & (F.col("slot") == slot)).alias(f"{slot.lower()}_count") for slot in ("AM", "PM")]
+
+
+def counted_reasons(sums: DataFrame) -> DataFrame:
+    """``window_start, reason, am_count, pm_count`` of reasons with a row that counts."""
+    return sums.where(F.col("am_count") + F.col("pm_count") > 0).select(_start(sums), "reason", "am_count", "pm_count")
+
+
 def reason_slot_counts(rows: DataFrame, hours: int = 24, streaming: bool = False) -> DataFrame:
     """``window_start, reason, am_count, pm_count`` in one pass.
 
@@ -82,22 +97,11 @@ def reason_slot_counts(rows: DataFrame, hours: int = 24, streaming: bool = False
     so a reason seen only in the morning still has ``pm_count = 0``. Invalid
     delays count.
     """
-    gate = _decoded(rows) & in_service_hours()
-    counts = rows.groupBy(_window(hours, streaming), "reason").agg(
-        F.count_if(gate & (F.col("slot") == "AM")).alias("am_count"),
-        F.count_if(gate & (F.col("slot") == "PM")).alias("pm_count"),
-    )
-    return counts.where(F.col("am_count") + F.col("pm_count") > 0).select(
-        _start(counts), "reason", "am_count", "pm_count"
-    )
+    return counted_reasons(rows.groupBy(_window(hours, streaming), "reason").agg(*reason_sums(rows)))
 
 
-def company_severity_counts(rows: DataFrame, hours: int = 24, streaming: bool = False) -> DataFrame:
-    """Weighted mechanical, traffic and other counts per window and company.
-
-    A row weighs 2 when its delay is over 30 minutes, else 1. Reasons match
-    exactly; every other reason, '' and case variants included, is "other".
-    """
+def company_sums(rows: DataFrame) -> list[Column]:
+    """Aggregates ``n_mechanical``, ``n_traffic`` and ``n_other``, weighted, and ``_n``, all rows of the company report."""
     gate = _decoded(rows) & company_report_rows()
     weight = F.when(F.col("delay_min") > HEAVY_DELAY_MIN, F.lit(2)).otherwise(F.lit(1)).cast("bigint")
     reason = F.col("reason")
@@ -105,15 +109,26 @@ def company_severity_counts(rows: DataFrame, hours: int = 24, streaming: bool =
     def weighted(cond: Column) -> Column:
         return F.sum(F.when(gate & cond, weight).otherwise(F.lit(0).cast("bigint")))
 
-    counts = rows.groupBy(_window(hours, streaming), "company").agg(
+    return [
         weighted(reason == MECHANICAL).alias("n_mechanical"),
         weighted(reason == TRAFFIC).alias("n_traffic"),
         weighted((reason != MECHANICAL) & (reason != TRAFFIC)).alias("n_other"),
         F.count_if(gate).alias("_n"),
-    )
-    return counts.where(F.col("_n") > 0).select(
-        _start(counts), "company", "n_mechanical", "n_traffic", "n_other",
-    )
+    ]
+
+
+def counted_companies(sums: DataFrame) -> DataFrame:
+    """``window_start, company, n_mechanical, n_traffic, n_other`` of companies with a row that counts."""
+    return sums.where(F.col("_n") > 0).select(_start(sums), "company", "n_mechanical", "n_traffic", "n_other")
+
+
+def company_severity_counts(rows: DataFrame, hours: int = 24, streaming: bool = False) -> DataFrame:
+    """Weighted mechanical, traffic and other counts per window and company.
+
+    A row weighs 2 when its delay is over 30 minutes, else 1. Reasons match
+    exactly; every other reason, '' and case variants included, is "other".
+    """
+    return counted_companies(rows.groupBy(_window(hours, streaming), "company").agg(*company_sums(rows)))
 
 
 def company_scores(counts: DataFrame) -> DataFrame:

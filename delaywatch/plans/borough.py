@@ -145,7 +145,7 @@ RENDER_BOROUGH_REPORT_SQL = (
 
 def approx_delay_quantiles(spark: SparkSession, tables_dir: str, hours: int = 168,
                            accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 90th percentile delay per borough and window.
+    """Approximate median and 90th percentile delay per borough and window, beside the exact average.
 
     ``percentile_approx`` keeps a mergeable quantile sketch per group, so the
     cost does not grow with the size of a busy borough; the rank error is at
@@ -157,8 +157,8 @@ def approx_delay_quantiles(spark: SparkSession, tables_dir: str, hours: int = 16
     q = F.percentile_approx(kept_delay, F.array(F.lit(0.5), F.lit(0.9)), accuracy)
     return (
         rows.groupBy(window_start_of("occurred_on", hours).alias("window_start"), "boro")
-        .agg(F.count_if(gate).alias("n_rows"), q.alias("_q"))
+        .agg(*windowed.borough_sums(rows), q.alias("_q"))
         .where(F.col("n_rows") > 0)
-        .select("window_start", "boro", "n_rows",
+        .select("window_start", "boro", "n_rows", (F.col("delay_sum") / F.col("n_rows")).alias("avg_delay"),
                 F.col("_q")[0].cast("bigint").alias("p50"), F.col("_q")[1].cast("bigint").alias("p90"))
     )

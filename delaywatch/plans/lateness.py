@@ -9,14 +9,14 @@ micro-batch, which gives one file of grace.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaywatch.functions import field, parse_report_time, split_fields, window_start_of
 from delaywatch.functions.fields import N_FIELDS, OCCURRED_ON
 from delaywatch.operators.decode import DECODED, decode_lines
 from delaywatch.operators.filters import borough_report_rows
-from delaywatch.operators.metrics import calendar_broadcast, running_aggregate
+from delaywatch.operators.scan import in_ranges, running
 from delaywatch.plans.cleaning import CLEANED_LINES_SQL
 from delaywatch.plans.inputs import report_lines
 from delaywatch.session import cut_lineage
@@ -36,25 +36,14 @@ def file_watermarks(lines: DataFrame) -> DataFrame:
     """
     f = split_fields("value")
     ts = F.when((F.size(f) == N_FIELDS) & (F.col("line_no") != 0), parse_report_time(field(f, OCCURRED_ON)))
-    # Files are numbered within landing hours, so even a day that receives a
-    # large share of all files is spread over many tasks.
-    hour = F.floor(F.unix_millis("file_modified") / F.lit(3_600_000))
-    # One row per file, used by every later step: written once.
-    files = cut_lineage(lines.groupBy("file_name", "file_modified").agg(
-        F.max(F.unix_millis(ts)).alias("file_max_ms")).withColumn("_hour", hour))
-    # Global arrival position: row number within the landing hour plus the
-    # number of files of earlier hours (one row per hour of the span).
-    in_hour = Window.partitionBy("_hour").orderBy("file_modified", "file_name")
-    files = files.withColumn("_rn", F.row_number().over(in_hour))
-    per_hour = files.groupBy("_hour").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_hour.select("_hour", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    files = files.join(calendar_broadcast(offsets), "_hour").withColumn("pos", F.col("_offset") + F.col("_rn"))
-    seen = running_aggregate(files.select("pos", "_hour", "file_max_ms"), "pos", "file_max_ms", "seen_max_ms",
-                             F.col("_hour"), "max")
+    files = lines.groupBy("file_name", "file_modified").agg(F.max(F.unix_millis(ts)).alias("file_max_ms"))
+    arrival = ["file_modified", "file_name"]
+    seen = running(in_ranges(files, *arrival), {"pos": ("sum", F.lit(1).cast("long")), "seen_max_ms": ("max", F.col("file_max_ms"))}, arrival)
+    # One row per file, used twice: written once.
+    seen = cut_lineage(seen.select("file_name", "pos", "seen_max_ms"))
     two_back = seen.select((F.col("pos") + 2).alias("pos"),
                            (F.col("seen_max_ms") - WATERMARK_DELAY_MS).alias("late_before_ms"))
-    return files.select("file_name", "pos").join(two_back, "pos", "left")
+    return seen.select("file_name", "pos").join(two_back, "pos", "left")
 
 
 def late_rows_by_window(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
@@ -77,7 +66,7 @@ def late_rows_by_window(spark: SparkSession, tables_dir: str, hours: int = 24) -
 
 
 # DuckDB: late rows per window, with the files numbered by one global window
-# function (the Spark job scans in blocks instead).
+# function (the Spark job scans in ranges instead).
 LATE_ROWS_BY_WINDOW_SQL = (
     "WITH cleaned AS (" + CLEANED_LINES_SQL + "),\n"
     "files AS (SELECT r.file_name, r.file_modified, max(epoch_ms(c.occurred_on)) AS file_max "

@@ -19,6 +19,18 @@ class UnsupportedReport(ValueError):
     """A (query, window size) pair outside :data:`ALLOWED`."""
 
 
+def supported_pair(query: int, hours: int) -> tuple[int, int]:
+    """``query`` and ``hours`` as numbers; raises :class:`UnsupportedReport`, naming the allowed pairs, if no report has them."""
+    try:
+        pair = (int(query), int(hours))
+    except (TypeError, ValueError):
+        pair = None
+    if pair not in ALLOWED:
+        allowed = ", ".join(f"({q}, {h})" for q, h in ALLOWED)
+        raise UnsupportedReport(f"unsupported report (query, hours) = ({query}, {hours}); allowed: {allowed}")
+    return pair
+
+
 def run_selected_report(spark: SparkSession, tables_dir: str, query: int = 1, hours: int = 24,
                         output_dir: str | None = None) -> DataFrame:
     """Rows of report ``query`` at window size ``hours``.
@@ -27,12 +39,5 @@ def run_selected_report(spark: SparkSession, tables_dir: str, query: int = 1, ho
     pairs, before anything is read or written. The rendered report goes to
     ``outputquery<query>_<hours>.out`` in ``output_dir``, or in a fresh folder.
     """
-    try:
-        pair = (int(query), int(hours))
-    except (TypeError, ValueError):
-        pair = None
-    if pair not in ALLOWED:
-        allowed = ", ".join(f"({q}, {h})" for q, h in ALLOWED)
-        raise UnsupportedReport(f"unsupported report (query, hours) = ({query}, {hours}); allowed: {allowed}")
-    q, h = pair
+    q, h = supported_pair(query, hours)
     return _REPORTS[q](spark, tables_dir, h, output_dir=output_dir)

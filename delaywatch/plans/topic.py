@@ -9,12 +9,29 @@ from delaywatch.operators import dedup, render, windowed
 from delaywatch.operators.decode import decode_lines
 from delaywatch.plans.inputs import topic_records
 from delaywatch.plans.output import publish
-from delaywatch.sources import topic_lines
+from delaywatch.session import new_run_dir
+from delaywatch.sources import read_written, topic_lines
+from delaywatch.sources.topic import TOPIC
+from delaywatch.streaming.topic import topic_line_stream
 
 
-def read_kafka_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record as a text line with its partition, offset and ingest time."""
-    return topic_lines(topic_records(spark, tables_dir))
+LINE_SCHEMA = "partition INT, offset BIGINT, ingest_ts TIMESTAMP, value STRING"
+
+
+def read_kafka_lines(spark: SparkSession, tables_dir: str | None, run_dir: str | None = None,
+                     bootstrap_servers: str | None = None, topic: str = TOPIC) -> DataFrame:
+    """Land every record of the topic as a text line with its partition, offset and ingest time.
+
+    Reads from the earliest offsets. The offsets read are committed in
+    ``checkpoint`` of the run folder, so another run on it reads only new
+    records, without gaps or repeats. Returns all ``lines`` landed there.
+    """
+    run_dir = run_dir or new_run_dir(spark, "topic-lines")
+    landed = f"{run_dir}/lines"
+    lines = topic_line_stream(spark, tables_dir, bootstrap_servers, topic=topic)
+    lines.writeStream.format("parquet").option("checkpointLocation", f"{run_dir}/checkpoint").trigger(
+        availableNow=True).start(landed).awaitTermination()
+    return read_written(spark, landed, LINE_SCHEMA)
 
 
 def kafka_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Where report lines come from: drop files, the message topic, or tables."""
 
 from delaywatch.sources.files import read_drop_files, report_file_lines
-from delaywatch.sources.tables import load_table
+from delaywatch.sources.tables import load_table, read_written
 from delaywatch.sources.topic import (
     KAFKA_COLUMNS,
     TOPIC,
@@ -17,6 +17,7 @@ __all__ = [
     "read_drop_files",
     "read_topic",
     "read_topic_archive",
+    "read_written",
     "report_file_lines",
     "topic_lines",
 ]

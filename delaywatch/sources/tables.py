@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,3 +15,13 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     two columns of ``report_lines`` reads only those.
     """
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files that a stream has written to ``path`` so far; no rows if it has written none."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

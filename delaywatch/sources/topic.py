@@ -39,20 +39,22 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str = TOPIC,
 
 
 def read_topic_archive(spark: SparkSession, folder: str, pattern: str | None = None,
-                       streaming: bool = False, files_per_trigger: int | None = None) -> DataFrame:
+                       streaming: bool = False, files_per_trigger: int | None = None,
+                       max_file_age: str = "36500d") -> DataFrame:
     """Read records of the topic archived as Parquet files with the Kafka
     source's columns (``key``, ``value``, ``topic``, ``partition``,
     ``offset``, ``timestamp``, ``timestampType``), as a batch or as a
     replayed stream. Files in subfolders are included; ``pattern`` selects
     files by name; a replay takes ``files_per_trigger`` files per
-    micro-batch, oldest first."""
+    micro-batch, oldest first. It reads a file however much older than the
+    newest one it is; a shorter ``max_file_age`` skips files beyond that age."""
     batch = spark.read.format("parquet").option("recursiveFileLookup", "true")
     if pattern:
         batch = batch.option("pathGlobFilter", pattern)
     if not streaming:
         return batch.load(folder)
     reader = (spark.readStream.schema(batch.load(folder).schema).format("parquet")
-              .option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", "true").option("maxFileAge", max_file_age))
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if files_per_trigger:

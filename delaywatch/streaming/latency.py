@@ -12,25 +12,20 @@ import datetime
 import os
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaywatch.functions import tumbling_window
 from delaywatch.operators.decode import decode_bus_log
-from delaywatch.operators.filters import borough_report_rows, company_report_rows, in_service_hours
 from delaywatch.session import new_run_dir
-from delaywatch.streaming.reports import WATERMARK_DELAY
+from delaywatch.sources import read_written
+from delaywatch.streaming.reports import REPORT_ROWS, WATERMARK_DELAY
 from delaywatch.streaming.topic import topic_line_stream
 
 LATENCY_SCHEMA = ("window_start TIMESTAMP, n_rows BIGINT, last_arrival TIMESTAMP, "
                   "emitted_at TIMESTAMP, latency_ms BIGINT")
 
 
-# The rows that each report counts.
-REPORT_ROWS = {"borough": borough_report_rows, "reasons": in_service_hours, "companies": company_report_rows}
-
-
 @dataclass
 class LatencyWriter:
     """Writes closed windows to ``windows``, then their latency to ``latency``."""
@@ -76,9 +71,13 @@ def live_window_latency(spark: SparkSession, tables_dir: str, hours: int = 24, r
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    try:
-        return spark.read.schema(f"{LATENCY_SCHEMA}, epoch BIGINT").parquet(os.path.join(out, "latency")).drop("epoch")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], LATENCY_SCHEMA)
+    return read_written(spark, os.path.join(out, "latency"), f"{LATENCY_SCHEMA}, epoch BIGINT").drop("epoch")
+
+
+def live_ranking_latency(spark: SparkSession, tables_dir: str, hours: int = 24, run_dir: str | None = None,
+                         bootstrap_servers: str | None = None) -> DataFrame:
+    """:func:`live_window_latency` of the top-reasons and the top-companies report, with the name of the ``report``."""
+    run_dir = run_dir or new_run_dir(spark, "topic-ranking-latency")
+    each = [live_window_latency(spark, tables_dir, hours, os.path.join(run_dir, report), bootstrap_servers, report)
+            .select(F.lit(report).alias("report"), "*") for report in ("reasons", "companies")]
+    return each[0].unionByName(each[1])

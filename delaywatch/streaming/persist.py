@@ -5,12 +5,12 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from delaywatch.operators.decode import BUS_LOG_COLUMNS, decode_bus_log, rejected_lines
 from delaywatch.session import new_run_dir
+from delaywatch.sources import read_written
 from delaywatch.streaming.topic import topic_line_stream
 
 BUS_LOG_SCHEMA = (
@@ -55,12 +55,7 @@ def start_persist_stream(lines: DataFrame, output_dir: str, checkpoint_dir: str,
 
 def read_table(spark: SparkSession, output_dir: str, name: str, schema: str) -> DataFrame:
     """Content of ``bus_log`` or ``quarantine`` written so far."""
-    try:
-        return spark.read.schema(f"{schema}, epoch BIGINT").parquet(os.path.join(output_dir, name)).drop("epoch")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+    return read_written(spark, os.path.join(output_dir, name), f"{schema}, epoch BIGINT").drop("epoch")
 
 
 def stream_persist_bus_log(spark: SparkSession, tables_dir: str, run_dir: str | None = None,

@@ -9,13 +9,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
 from delaywatch.operators import ranking, render, windowed
 from delaywatch.operators.decode import decode_bus_log
+from delaywatch.operators.filters import borough_report_rows, company_report_rows, in_service_hours
+from delaywatch.sources import read_written
+from delaywatch.streaming.stopping import run_until_stopped
 
 WATERMARK_DELAY = "1 second"
 DEFAULT_K = {"borough": None, "reasons": 3, "companies": 5}
+# The rows that each report counts.
+REPORT_ROWS = {"borough": borough_report_rows, "reasons": in_service_hours, "companies": company_report_rows}
 REPORT_NUMBER = {"borough": 1, "reasons": 2, "companies": 3}
 
 
@@ -91,7 +95,7 @@ class EpochWriter:
 def start_report_stream(lines: DataFrame, report: str, hours: int, output_dir: str,
                         checkpoint_dir: str, k: int | None = None, available_now: bool = True,
                         flush_closed_windows: bool = True,
-                        watermark_delay: str = WATERMARK_DELAY) -> StreamingQuery:
+                        watermark_delay: str = WATERMARK_DELAY, rows_metric: str | None = None) -> StreamingQuery:
     """Start a streaming report over a stream of report lines.
 
     ``lines`` has a ``value`` column (other columns pass through decoding).
@@ -103,10 +107,13 @@ def start_report_stream(lines: DataFrame, report: str, hours: int, output_dir: s
     ``flush_closed_windows=False`` stops the run after its last data batch
     without the extra batch that emits windows closed by the final watermark,
     so a later run on the same checkpoint continues exactly where this one
-    stopped.
+    stopped. ``rows_metric`` names an observed metric with the number of rows
+    (``n_rows``) that pass the report's filters in each micro-batch.
     """
     spark = lines.sparkSession
     bus_log = with_event_time(decode_bus_log(lines.select("value")), watermark_delay)
+    if rows_metric:
+        bus_log = bus_log.observe(rows_metric, F.count_if(REPORT_ROWS[report]()).alias("n_rows"))
     partials = closed_window_partials(bus_log, report, hours)
     writer = (
         partials.writeStream.outputMode("append")
@@ -134,15 +141,7 @@ REPORT_SCHEMAS = {
 
 def read_report_output(spark: SparkSession, output_dir: str, report: str) -> DataFrame:
     """Every row the stream has emitted so far, all epochs together."""
-    schema = REPORT_SCHEMAS[report]
-    try:
-        return spark.read.schema(f"{schema}, epoch BIGINT").parquet(
-            os.path.join(output_dir, "rows")).drop("epoch")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        # No window has closed yet, so no epoch folder exists.
-        return spark.createDataFrame([], schema)
+    return read_written(spark, os.path.join(output_dir, "rows"), f"{REPORT_SCHEMAS[report]}, epoch BIGINT").drop("epoch")
 
 
 def read_report_lines(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -157,10 +156,13 @@ def run_report_stream(lines: DataFrame, report: str, hours: int, run_dir: str,
 
     ``run_dir`` holds ``checkpoint`` and ``output``; running again on the same
     folder resumes from the checkpoint. Without ``available_now`` the stream
-    goes on taking new input until it is stopped.
+    goes on taking new input until a stop is requested for its run folder.
     """
     query = start_report_stream(lines, report, hours, os.path.join(run_dir, "output"),
                                 os.path.join(run_dir, "checkpoint"), k=k,
                                 available_now=available_now, flush_closed_windows=flush_closed_windows)
-    query.awaitTermination()
+    if available_now:
+        query.awaitTermination()
+    else:
+        run_until_stopped(query, run_dir)
     return read_report_output(lines.sparkSession, os.path.join(run_dir, "output"), report)

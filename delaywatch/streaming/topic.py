@@ -8,6 +8,7 @@ Spark's Kafka source. Without it they replay the topic's Parquet archive
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from delaywatch.session import new_run_dir, use_utc
 from delaywatch.sources import read_topic, read_topic_archive, topic_lines
@@ -22,14 +23,14 @@ ARCHIVE_FILES = 64
 def topic_line_stream(spark: SparkSession, tables_dir: str | None = None,
                       bootstrap_servers: str | None = None,
                       max_offsets_per_trigger: int | None = None, topic: str = TOPIC) -> DataFrame:
-    """Stream of topic records as text lines with ``ingest_ts``; on a live
-    ``topic`` ``max_offsets_per_trigger`` bounds each micro-batch."""
+    """Stream of the records of ``topic`` as text lines with ``ingest_ts``; on a
+    live topic ``max_offsets_per_trigger`` bounds each micro-batch."""
     use_utc(spark)
     if bootstrap_servers:
         records = read_topic(spark, bootstrap_servers, topic, max_offsets_per_trigger=max_offsets_per_trigger)
     else:
         records = read_topic_archive(spark, f"{tables_dir}/report_messages.parquet", streaming=True,
-                                     files_per_trigger=ARCHIVE_FILES)
+                                     files_per_trigger=ARCHIVE_FILES).where(F.col("topic") == topic)
     return topic_lines(records)
 
 

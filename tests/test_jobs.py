@@ -130,3 +130,29 @@ def test_upsert_batches_into_snapshots(spark, sf001, tmp_path):
     final = spark.read.parquet(current).select(*quality.dedup.VERSION_COLUMNS)
     expected = quality.upsert_bus_log(spark, sf001)
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_all_reports_equal_each_report_alone(spark, sf0001, tmp_path):
+    from delaywatch.plans.all_reports import write_all_reports
+    alone, together = str(tmp_path / "alone"), str(tmp_path / "together")
+    for query, hours in select.ALLOWED:
+        select.run_selected_report(spark, sf0001, query, hours, output_dir=alone)
+    rows = None
+    for _ in range(2):  # a second run leaves the same files
+        rows = write_all_reports(spark, sf0001, together)
+    for query, hours in select.ALLOWED:
+        name = f"outputquery{query}_{hours}.out"
+        lines = [r.value for r in spark.read.text(f"{together}/{name}").collect()]
+        assert lines == [r.value for r in spark.read.text(f"{alone}/{name}").collect()] and lines
+        own = rows.where(f"query = {query} AND window_hours = {hours}").orderBy("window_start").collect()
+        assert [r.line for r in own] == lines
+
+
+def test_last_restatement_is_the_report(spark, sf0001):
+    from delaywatch.plans.history import restated_borough_delays
+    last = {}
+    for r in restated_borough_delays(spark, sf0001).orderBy("landed_on").collect():
+        key = (r.window_start, r.boro)
+        assert r.previous_avg == last.get(key)
+        last[key] = r.avg_delay
+    assert last == {(r.window_start, r.boro): r.avg_delay for r in borough.borough_delays(spark, sf0001).collect()}

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from delaywatch.plans import borough, cleaning, companies, lateness, metrics, quality, reasons, topic
+from delaywatch.plans import borough, cleaning, companies, history, lateness, metrics, quality, reasons, topic
 
 CASES = [
     (cleaning.read_report_files, cleaning.READ_REPORT_FILES_SQL),
@@ -49,6 +49,8 @@ CASES = [
     (topic.kafka_offset_ranges, topic.KAFKA_OFFSET_RANGES_SQL),
     (metrics.stamp_ingest_time, metrics.STAMP_INGEST_TIME_SQL),
     (lateness.late_rows_by_window, lateness.LATE_ROWS_BY_WINDOW_SQL),
+    (history.restated_borough_delays, history.RESTATED_BOROUGH_DELAYS_SQL),
+    (history.revision_effect_on_borough_delay, history.REVISION_EFFECT_ON_BOROUGH_DELAY_SQL),
 ]
 
 
@@ -120,6 +122,8 @@ def test_quantiles_within_rank_tolerance(spark, sf001):
     groups = rows.groupBy(window_start_of("occurred_on", 168).alias("w"), "boro").agg(
         F.sort_array(F.collect_list("delay_min")).alias("v")).collect()
     assert len(groups) == len(got)
+    averages = {(r.window_start, r.boro): r.avg_delay for r in borough.borough_delays(spark, sf001, 168).collect()}
+    assert {k: r.avg_delay for k, r in got.items()} == averages
     for g in groups:
         r = got[(g.w, g.boro)]
         n = len(g.v)
