@@ -14,16 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaywatch.llm.banded_pairs import linked_items
 from delaywatch.llm.scratch import Scratch
-from delaywatch.llm.similar_sets import linked_sets
 from delaywatch.llm.words import fold_case, is_space, mix, range_hashes, slices, text_buffers
 from delaywatch.session import ship_package
 
 #: Characters of a shingle, so few that lines of 40 characters stay similar when one changes. A shorter line is equal to another or unlike it.
 SHINGLE = 4
 
-#: Lines of similarity 0.8 agree on a band with a probability of 0.985, unlike lines practically never.
-BANDS, BAND_ROWS = 8, 4
+#: Lines of similarity 0.8 agree on a band with a probability of 0.99, lines of 0.5 with 0.32, of 0.3 with 0.03.
+BANDS, BAND_ROWS = 12, 5
+
+#: Bits of the sketches, one of each minimum hash, in which lines of similarity 0.8 differ by chance once in several thousand pairs or less.
+SKETCH_BITS_APART = 14
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(8).integers(0, 1 << 31, BANDS * BAND_ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -64,23 +67,24 @@ def _lines_of(texts: pa.Array) -> Iterator[tuple]:
         yield i + row[full], number[full], first, last, range_hashes(part, first, last).view(np.int64), part
 
 
-def _bands(part: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which lines have SHINGLE characters or more, and their band hashes, one row of BANDS for each."""
+def _bands(part: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Which lines have SHINGLE characters or more, their band hashes, one row of BANDS for each, their sketches and numbers of shingles."""
     shingles, starts = _shingles(part)
     first, last = np.searchsorted(starts, first), np.searchsorted(starts, last)
     long = np.flatnonzero(last - first >= SHINGLE)
     first, last = first[long], last[long]
-    out = np.empty((len(first), BANDS), np.uint64)
-    if not len(long):
-        return long, out.view(np.int64)
-    hashed = np.append((shingles >> np.uint64(32)).astype(np.uint32), np.uint32(0))
-    spans = np.stack([first, last - SHINGLE + 1], axis=1).ravel()
-    for band in range(BANDS):
-        key = np.full(len(first), band, np.uint64)
-        for factor in _FACTORS[band * BAND_ROWS : (band + 1) * BAND_ROWS]:
-            key = mix(key + np.minimum.reduceat(hashed * factor, spans)[::2])
-        out[:, band] = key
-    return long, out.view(np.int64)
+    out, sketch = np.empty((len(first), BANDS), np.uint64), np.zeros(len(first), np.uint64)
+    if len(long):
+        hashed = np.append((shingles >> np.uint64(32)).astype(np.uint32), np.uint32(0))
+        spans = np.stack([first, last - SHINGLE + 1], axis=1).ravel()
+        for band in range(BANDS):
+            key = np.full(len(first), band, np.uint64)
+            for factor in _FACTORS[band * BAND_ROWS : (band + 1) * BAND_ROWS]:
+                least = np.minimum.reduceat(hashed * factor, spans)[::2]
+                key = mix(key + least)
+                sketch = sketch << np.uint64(1) | ((least * np.uint32(0x9E3779B1)) >> np.uint32(31)).astype(np.uint64)
+            out[:, band] = key
+    return long, out.view(np.int64), sketch.view(np.int64), last - first - SHINGLE + 1
 
 
 def _sets_of(texts: pa.Array) -> list[np.ndarray]:
@@ -102,21 +106,23 @@ def duplicate_lines(docs: DataFrame, least_percent: int = 80, id_column: str = "
     scratch = Scratch(spark, "line-duplicates")
     texts = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
 
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, line, _, _, ids, _ in _lines_of(batch.column(1)):
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(line, pa.int32()), pa.array(ids)], ["doc", "line", "id"])
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The bands of each line, of a line that repeats within some documents once."""
         for batch in batches:
-            for row, number, first, last, line, part in _lines_of(batch.column(1)):
-                long, bands = _bands(part, first, last)
-                counts = np.zeros(len(row) + 1, np.int32)
-                counts[long + 1] = BANDS
+            for _, _, first, last, ids, part in _lines_of(batch.column(0)):
+                ids, once = np.unique(ids, return_index=True)
+                long, bands, sketch, size = _bands(part, first[once], last[once])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row)), pa.array(number, pa.int32()), pa.array(line),
-                     pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), pa.array(bands.ravel()))],
-                    ["doc", "line", "id", "bands"])
+                    [pa.array(bands.ravel()), *(pa.array(np.repeat(x, BANDS)) for x in (ids[long], sketch, size.astype(np.int32)))],
+                    ["band", "id", "sketch", "size"])
 
-    lines = scratch.write(texts.mapInArrow(sign, "doc long, line int, id long, bands array<long>"), "lines")
+    lines = scratch.write(texts.mapInArrow(number, "doc long, line int, id long"), "lines")
     firsts = scratch.write(lines.groupBy("id").agg(F.min(F.struct("doc", "line")).alias("at")).select("id", "at.*"), "firsts")
-    incidence = lines.join(firsts, ["id", "doc", "line"]).select(
-        F.explode("bands").alias("column"), "id", F.lit(1).alias("need"), F.lit(0).alias("layer"), F.lit(False).alias("guest"))
 
     def load(ids: DataFrame) -> DataFrame:
         """The text of each line, from the document that has it first."""
@@ -135,11 +141,26 @@ def duplicate_lines(docs: DataFrame, least_percent: int = 80, id_column: str = "
 
         return texts.join(wanted, "doc").select("ids", "text").mapInArrow(cut, "id long, text string")
 
-    groups = scratch.write(linked_sets(incidence, load, _sets_of, least_percent, scratch), "groups")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(zip(_sets_of(batch.column("text_a")), _sets_of(batch.column("text_b"))))
+            shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in sets], np.int64)
+            either = np.array([len(a) + len(b) for a, b in sets], np.int64) - shared
+            yield batch.select(["a", "b"]).filter(pa.array(100 * shared >= least_percent * either))
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        """The pairs that are as similar as asked, by their whole sets of shingles."""
+        pairs = scratch.write(pairs, f"unverified-{len(scratch.made)}")
+        found = scratch.write(load(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), f"texts-{len(scratch.made)}")
+        of = {c: found.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"}
+        return pairs.join(of["a"], "a").join(of["b"], "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+
+    items = texts.select("text").mapInArrow(sign, "band long, id long, sketch long, size int")
+    groups = scratch.write(linked_items(items, verify, 64 - SKETCH_BITS_APART, least_percent / 100, scratch), "groups")
     group = F.coalesce("component", "id")
     first = (firsts.join(groups, firsts.id == groups.node, "left").withColumn("group", group)
              .groupBy("group").agg(F.min(F.struct("doc", "line")).alias("first")))
-    return (lines.drop("bands").join(groups, lines.id == groups.node, "left").withColumn("group", group).join(first, "group")
+    return (lines.join(groups, lines.id == groups.node, "left").withColumn("group", group).join(first, "group")
             .select(F.col("doc").alias(id_column), "line", F.col("first.doc").alias("kept_doc"), F.col("first.line").alias("kept_line"),
                     ((F.col("doc") == F.col("first.doc")) & (F.col("line") == F.col("first.line"))).alias("kept")))
 
