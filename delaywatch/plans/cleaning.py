@@ -230,9 +230,9 @@ def persist_bus_log(spark: SparkSession, tables_dir: str, output_dir: str | None
     folder = output_folder(lines, output_dir)
     day = F.date_from_unix_date(F.floor(F.unix_millis("occurred_on") / 86_400_000).cast("int"))
     table = once.where(decoded).select("line_id", day.alias("day"), *dec.BUS_LOG_COLUMNS)
-    # Sorting within tasks makes each task write one file per day it holds,
-    # without moving a whole (possibly hot) day into a single task.
-    written = write_table(table.sortWithinPartitions("day"), f"{folder}/bus_log", "day")
+    # Ranges of (day, line) give each task few days and each day few files; a busy day is split over several tasks.
+    ranges = table.repartitionByRange("day", "line_id").sortWithinPartitions("day")
+    written = write_table(ranges, f"{folder}/bus_log", "day")
     LOG.info("decoded %d lines into %s/bus_log", written.count(), folder)
     _write_quarantine(once.where(~decoded).select("line_id", "file_name", "line_no", "value"), folder)
     return written.select("line_id", "day", *dec.BUS_LOG_COLUMNS)

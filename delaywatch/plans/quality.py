@@ -189,11 +189,15 @@ def upsert_bus_log(spark: SparkSession, tables_dir: str, output_dir: str | None
     """
     lines = report_lines(spark, tables_dir, "line_id", "file_modified", "value")
     folder, current = output_folder(lines, output_dir), None
-    landed = F.year("file_modified")
-    years = [row[0] for row in lines.select(landed).distinct().collect()]
-    for year in sorted(years, key=lambda y: y or 0) or [None]:
-        path = f"{folder}/current-{year or 'undated'}"
-        upsert_batch(spark, lines.where(landed.eqNullSafe(F.lit(year))), path, current)
+    first, last = lines.agg(F.min(F.year("file_modified")), F.max(F.year("file_modified"))).first()
+    landed = F.col("file_modified")
+    # Each year is a range of landing times, so a scan skips the files and row groups of other years.
+    batches = [("undated", landed.isNull())] if first is None else [
+        (year, (landed >= F.make_timestamp(*map(F.lit, (year, 1, 1, 0, 0, 0)))) & (landed < F.make_timestamp(*map(F.lit, (year + 1, 1, 1, 0, 0, 0)))))
+        for year in range(first, last + 1)]
+    for year, own in batches:
+        path = f"{folder}/current-{year}"
+        upsert_batch(spark, lines.where(own), path, current)
         current = path
     return spark.read.parquet(current).select(*dedup.VERSION_COLUMNS)
 
