@@ -87,8 +87,25 @@ def _bands(part: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.nd
     return long, out.view(np.int64), sketch.view(np.int64), last - first - SHINGLE + 1
 
 
-def _sets_of(texts: pa.Array) -> list[np.ndarray]:
-    return [np.unique(_shingles(np.frombuffer(t.as_py().encode(), np.uint8))[0]) for t in texts]
+def _sets_of(texts: pa.Array) -> np.ndarray:
+    """The distinct shingles of each text, sorted, with the number of the text in the upper 20 bits."""
+    data, offsets = text_buffers(texts)
+    offsets, data = offsets - offsets[0], data[offsets[0] : offsets[-1]]
+    hashes, starts = _shingles(data)
+    row = np.searchsorted(offsets, starts[: len(hashes)], "right") - 1
+    ends = np.searchsorted(starts, offsets[1:])[row]
+    whole = np.arange(len(hashes)) + SHINGLE <= ends  # not over the end of a text
+    return np.unique(row[whole].astype(np.uint64) << np.uint64(44) | hashes[whole] >> np.uint64(20))
+
+
+def _similarities(a: pa.Array, b: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each two texts, how many distinct shingles they share and how many either has."""
+    def count(keys: np.ndarray) -> np.ndarray:
+        return np.bincount((keys >> np.uint64(44)).astype(np.int64), minlength=len(a))
+
+    x, y = _sets_of(a), _sets_of(b)
+    shared = count(np.intersect1d(x, y, assume_unique=True))
+    return shared, count(x) + count(y) - shared
 
 
 def duplicate_lines(docs: DataFrame, least_percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -115,7 +132,8 @@ def duplicate_lines(docs: DataFrame, least_percent: int = 80, id_column: str = "
         """The bands of each line, of a line that repeats within some documents once."""
         for batch in batches:
             for _, _, first, last, ids, part in _lines_of(batch.column(0)):
-                ids, once = np.unique(ids, return_index=True)
+                once = np.sort(np.unique(ids, return_index=True)[1])
+                ids = ids[once]
                 long, bands, sketch, size = _bands(part, first[once], last[once])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(bands.ravel()), *(pa.array(np.repeat(x, BANDS)) for x in (ids[long], sketch, size.astype(np.int32)))],
@@ -143,9 +161,7 @@ def duplicate_lines(docs: DataFrame, least_percent: int = 80, id_column: str = "
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(zip(_sets_of(batch.column("text_a")), _sets_of(batch.column("text_b"))))
-            shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in sets], np.int64)
-            either = np.array([len(a) + len(b) for a, b in sets], np.int64) - shared
+            shared, either = _similarities(batch.column("text_a"), batch.column("text_b"))
             yield batch.select(["a", "b"]).filter(pa.array(100 * shared >= least_percent * either))
 
     def verify(pairs: DataFrame) -> DataFrame:
