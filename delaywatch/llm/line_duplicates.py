@@ -161,8 +161,11 @@ def duplicate_lines(docs: DataFrame, least_percent: int = 80, id_column: str = "
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shared, either = _similarities(batch.column("text_a"), batch.column("text_b"))
-            yield batch.select(["a", "b"]).filter(pa.array(100 * shared >= least_percent * either))
+            sizes = sum(np.diff(text_buffers(batch.column(c))[1]) for c in ("text_a", "text_b"))
+            for i, j in slices(np.append(0, np.cumsum(sizes))):
+                some = batch.slice(i, j - i)
+                shared, either = _similarities(some.column("text_a"), some.column("text_b"))
+                yield some.select(["a", "b"]).filter(pa.array(100 * shared >= least_percent * either))
 
     def verify(pairs: DataFrame) -> DataFrame:
         """The pairs that are as similar as asked, by their whole sets of shingles."""
