@@ -174,7 +174,7 @@ def duplicate_lines(docs: DataFrame, least_percent: int = 80, id_column: str = "
         of = {c: found.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"}
         return pairs.join(of["a"], "a").join(of["b"], "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
-    items = texts.select("text").mapInArrow(sign, "band long, id long, sketch long, size int")
+    items = texts.select("text").mapInArrow(sign, "band long, id long, sketch long, size int").withColumn("need", F.lit(1))
     groups = scratch.write(linked_items(items, verify, 64 - SKETCH_BITS_APART, least_percent / 100, scratch), "groups")
     group = F.coalesce("component", "id")
     first = (firsts.join(groups, firsts.id == groups.node, "left").withColumn("group", group)

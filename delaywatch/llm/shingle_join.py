@@ -9,14 +9,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaywatch.llm.banded_pairs import bits_shared, linked_items, sketches
+from delaywatch.llm.cells import map_groups, meet
+from delaywatch.llm.components import connected_components
 from delaywatch.llm.scratch import Scratch
-from delaywatch.llm.similar_sets import by_size, linked_sets
 from delaywatch.llm.words import Words, mix, words_of
 from delaywatch.session import ship_package
 
 #: Counters of the sketches that estimate how common words and n-grams are.
 SKETCH = 1 << 18
 
+#: Half the documents that are compared with each other at once, and the columns of a block of their product.
+CELL_ROWS, COLUMNS = 512, 8192
+
 #: Shared n-grams by which a pair must be found, where its sets are large enough.
 NEED = 4
 
@@ -65,6 +70,22 @@ def _sketches(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
     return sketch[:SKETCH], sketch[SKETCH:]
 
 
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements every two sets share: the incidence matrix times its transpose, some columns at a time."""
+    values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = np.flatnonzero(count[column] > 1)
+    shared = shared[np.argsort(column[shared], kind="stable")]
+    row, column = row[shared], np.cumsum(count > 1)[column[shared]] - 1
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [first, first + COLUMNS])
+        block = np.zeros((len(sets), COLUMNS), np.float32)
+        block[row[a:b], column[a:b] - first] = 1
+        total += block @ block.T
+    return total.astype(np.int64)
+
+
 def near_duplicate_documents(docs: DataFrame, n: int = 5, least_percent: int = 80,
                              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Documents linked where 100 * shared n-grams >= ``least_percent`` * n-grams of either.
@@ -108,7 +129,7 @@ def near_duplicate_documents(docs: DataFrame, n: int = 5, least_percent: int = 8
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, need, p, q, columns = [], [], [], [], []
+            size, need, p, q, columns, sets, sketch = [], [], [], [], [], [], []
             for words in words_of(batch.column(1)):
                 for own, order in ranked(words):
                     shared = -(-least_percent * len(own) // 100)  # with any document it links with
@@ -117,26 +138,64 @@ def near_duplicate_documents(docs: DataFrame, n: int = 5, least_percent: int = 8
                     columns.append(order[:take].view(np.int64))
                     size.append(len(own))
                     need.append(enough)
+                    sets.append(own)
                     p.append(int(own.sum(dtype=np.uint64).view(np.int64)))
                     q.append(int(mix(own + np.uint64(1)).sum(dtype=np.uint64).view(np.int64)))
+                full, sets = [len(own) > 0 for own in sets], [own for own in sets if len(own)]
+                drawn = np.zeros(len(full), np.int64)
+                if sets:
+                    drawn[full] = sketches(np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])]))
+                sketch, sets = [*sketch, drawn], []
             ends = np.cumsum([0, *map(len, columns)])
             flat = np.concatenate(columns) if columns else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int32()), pa.array(need, pa.int32()), pa.array(p, pa.int64()), pa.array(q, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))], ["id", "size", "need", "p", "q", "columns"])
+                 pa.array(np.concatenate([np.zeros(0, np.int64), *sketch])),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))], ["id", "size", "need", "p", "q", "sketch", "columns"])
 
-    sets = scratch.write(texts.mapInArrow(rarest, "id long, size int, need int, p long, q long, columns array<long>"), "sets")
+    sets = scratch.write(texts.mapInArrow(rarest, "id long, size int, need int, p long, q long, sketch long, columns array<long>"), "sets")
     # Documents with equal sets are compared once.
     equal = scratch.write(sets.where("size > 0").groupBy("p", "q").agg(F.min("id").alias("first")), "equal")
-    incidence = sets.join(equal.select(F.col("first").alias("id")), "id").select(F.explode("columns").alias("column"), "id", "need", "size")
+    incidence = sets.join(equal.select(F.col("first").alias("id")), "id").select(F.explode("columns").alias("band"), "id", "sketch", "size", "need")
 
-    def sets_of(column: pa.Array) -> list[np.ndarray]:
-        return [own for words in words_of(column) for own in shingle_sets(words, n)]
-
-    def load(ids: DataFrame) -> DataFrame:
-        return texts.join(ids, "id", "left_semi")
-
-    reached = linked_sets(by_size(incidence, least_percent), load, sets_of, least_percent, scratch)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                a, b = (next(own for words in words_of(batch.column(c).slice(k, 1)) for own in shingle_sets(words, n)) for c in ("text_a", "text_b"))
+                shared = len(np.intersect1d(a, b, assume_unique=True))
+                if 100 * shared >= least_percent * (len(a) + len(b) - shared):
+                    yield batch.select(["a", "b"]).slice(k, 1)
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        """The pairs that share enough of all their n-grams."""
+        pairs = scratch.write(pairs, f"unverified-{len(scratch.made)}")
+        found = scratch.write(texts.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"]),
+                              f"texts-{len(scratch.made)}")
+        of = {c: found.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"}
+        return pairs.join(of["a"], "a").join(of["b"], "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+
+    def compare_cells(table: pa.Table, starts: np.ndarray) -> pa.Table:
+        """Links each document to the smallest one that it reaches within its cell."""
+        ids, found = table["node"].to_numpy(), []
+        for a, b in zip(starts[:-1], starts[1:]):
+            sets = [own for words in words_of(table["text"].slice(a, b - a)) for own in shingle_sets(words, n)]
+            size, shared = np.array([len(s) for s in sets]), overlaps(sets)
+            linked = (100 * shared >= least_percent * (size[:, None] + size[None, :] - shared)) & (shared > 0)
+            smallest, before = ids[a:b], None
+            while before is None or (smallest != before).any():
+                before = smallest
+                smallest = np.minimum(smallest, np.where(linked, smallest, np.iinfo(np.int64).max).min(axis=1))
+            found.append((ids[a:b], smallest))
+        return pa.table([np.concatenate(c) for c in zip(*found)], ["a", "b"])
+
+    def verify_crowds(pairs: DataFrame) -> DataFrame:
+        """Links among documents that many pairs connect: each text is sent to a few cells, and a matrix product compares all in a cell."""
+        families = scratch.write(connected_components(pairs, scratch, "families"), "families")
+        cells = meet(families, ["component"], "node", CELL_ROWS).select("cell", "node")
+        found = texts.join(families.select(F.col("node").alias("id")), "id", "left_semi").dropDuplicates(["id"]).withColumnRenamed("id", "node")
+        return map_groups(cells.join(found, "node"), "cell", compare_cells, "a long, b long").where("a != b")
+
+    reached = linked_items(incidence, verify, bits_shared(least_percent / 100), least_percent / 100, scratch, verify_crowds)
     return (sets.select("id", "size", "p", "q").join(equal, ["p", "q"], "left")
             .join(reached.withColumnRenamed("node", "first"), "first", "left")
             .select(F.col("id").alias(id_column), F.col("size").cast("long").alias("n_shingles"),
