@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from delaywatch.llm.banded_pairs import linked_items
 from delaywatch.llm.scratch import Scratch
-from delaywatch.llm.words import fold_case, is_space, mix, range_hashes, slices, text_buffers
+from delaywatch.llm.words import distinct, fold_case, is_space, mix, range_hashes, slices, text_buffers
 from delaywatch.session import ship_package
 
 #: Characters of a shingle, so few that lines of 40 characters stay similar when one changes. A shorter line is equal to another or unlike it.
@@ -95,7 +95,7 @@ def _sets_of(texts: pa.Array) -> np.ndarray:
     row = np.searchsorted(offsets, starts[: len(hashes)], "right") - 1
     ends = np.searchsorted(starts, offsets[1:])[row]
     whole = np.arange(len(hashes)) + SHINGLE <= ends  # not over the end of a text
-    return np.unique(row[whole].astype(np.uint64) << np.uint64(44) | hashes[whole] >> np.uint64(20))
+    return distinct(row[whole].astype(np.uint64) << np.uint64(44) | hashes[whole] >> np.uint64(20))
 
 
 def _similarities(a: pa.Array, b: pa.Array) -> tuple[np.ndarray, np.ndarray]:

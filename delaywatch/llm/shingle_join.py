@@ -13,7 +13,7 @@ from delaywatch.llm.banded_pairs import bits_shared, linked_items, sketches
 from delaywatch.llm.cells import map_groups, meet
 from delaywatch.llm.components import connected_components
 from delaywatch.llm.scratch import Scratch
-from delaywatch.llm.words import Words, mix, words_of
+from delaywatch.llm.words import Words, distinct, mix, words_of
 from delaywatch.session import ship_package
 
 #: Counters of the sketches that estimate how common words and n-grams are.
@@ -40,7 +40,7 @@ def shingle_sets(words: Words, n: int) -> list[np.ndarray]:
     sets, at = [], 0
     for count in words.counts.tolist():
         if count >= n:
-            sets.append(np.unique(joined[at : at + count - n + 1]))
+            sets.append(distinct(joined[at : at + count - n + 1]))
         elif count:
             short = np.uint64(0)
             for k in range(count):
@@ -124,7 +124,7 @@ def near_duplicate_documents(docs: DataFrame, n: int = 5, least_percent: int = 8
         order = order << np.uint64(40) | joined >> np.uint64(24)
         at = 0
         for own, count in zip(shingle_sets(words, n), words.counts.tolist()):
-            yield own, np.unique(order[at : at + count - n + 1]) if count >= n else own >> np.uint64(1)
+            yield own, distinct(order[at : at + count - n + 1]) if count >= n else own >> np.uint64(1)
             at += count
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
