@@ -22,8 +22,8 @@ from delaywatch.llm.words import HashIndex, fold_case, is_space, range_hashes, s
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_LETTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
-#: A worker forgets its encoded pieces beyond this number and starts anew; the ids stay the same.
-MAX_PIECES = 2_000_000
+#: A worker forgets its encoded pieces beyond this number of pieces or ids and starts anew; the ids stay the same.
+MAX_PIECES, MAX_IDS = 1_000_000, 8_000_000
 
 
 @dataclass
@@ -73,7 +73,7 @@ class PieceEncoder:
 
     def _learn(self, part: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         new, where = np.unique(hashes, return_index=True)
-        if self.index.size + len(new) > MAX_PIECES:
+        if self.index.size + len(new) > MAX_PIECES or len(self.flat) > MAX_IDS:
             self._forget()
         data = part.tobytes()
         words = [data[a:b].decode("utf-8", "replace") for a, b in zip(starts[where].tolist(), ends[where].tolist())]

@@ -4,16 +4,16 @@ The pieces are in a double-array trie of bytes. White space is part of the
 piece that follows it. A character that no piece covers is written as its
 UTF-8 bytes, so that every text is decoded exactly.
 
-Some models only rank their pieces in the order in which they were merged.
-Ranks don't add up to the score of a word, so the log probabilities of such
-pieces are estimated from the texts.
+Some models only rank their pieces in the order in which they were merged,
+which is about that of their frequency. Ranks don't add up to the score of a
+word, so such pieces take their log probability from the Zipf-Mandelbrot law.
+The ids of a text thus depend on the model alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from itertools import chain
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaywatch.llm.scratch import Scratch
 from delaywatch.llm.token_ids import PieceEncoder
-from delaywatch.llm.words import range_hashes, slices, text_buffers
 from delaywatch.session import ship_package
 
 #: Stands for a space in a vocabulary.
@@ -32,8 +30,11 @@ MARKER = "▁"
 #: A character in bytes scores this much less than the rarest piece.
 BYTES_PENALTY = 10.0
 
-#: Times that all words are encoded and their pieces counted to estimate log probabilities.
-ROUNDS = 4
+#: Added to a piece's rank before its probability is taken as inversely proportional to it.
+RANK_SHIFT = 100
+
+#: Distinct words that are encoded side by side.
+BLOCK_WORDS = 1 << 14
 
 #: Texts that are copied at once, so that a worker doesn't hold several copies of a whole batch.
 SLICE_TEXTS = 512
@@ -48,10 +49,13 @@ class Pieces:
     usable: np.ndarray
     bytes_from: int
 
-    @property
-    def ranked(self) -> bool:
-        """Whether the scores are ranks, which are whole numbers, and no log probabilities."""
-        return bool((self.scores == np.round(self.scores)).all())
+
+def log_scores(scores: np.ndarray) -> np.ndarray:
+    """The scores themselves, or the log probabilities that follow from them if they are negative ranks, all whole numbers."""
+    if (scores != np.round(scores)).any():
+        return scores
+    share = 1 / (RANK_SHIFT - scores)
+    return np.log(share / share.sum())
 
 
 def read_pieces(model_path: str) -> Pieces:
@@ -78,7 +82,7 @@ def read_pieces(model_path: str) -> Pieces:
             usable[i] = MARKER not in piece.lstrip(MARKER)
     if bytes_from < 0:
         raise ValueError("the model has no byte pieces")
-    return Pieces(pieces, np.array([model.get_score(i) for i in range(n)]), usable, bytes_from)
+    return Pieces(pieces, log_scores(np.array([model.get_score(i) for i in range(n)])), usable, bytes_from)
 
 
 class Trie:
@@ -168,14 +172,6 @@ def best_pieces(words: list[bytes], trie: Trie, scores: np.ndarray, bytes_from:
     return out
 
 
-def _word_starts(part: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Where words start, each with the white space before it."""
-    opens = np.zeros(len(part) + 1, bool)
-    opens[1:-1] = (part[1:] == 32) & (part[:-1] != 32)
-    opens[at] = True
-    return np.flatnonzero(opens[:-1])
-
-
 class UnigramEncoder(PieceEncoder):
     """Encodes each distinct word, with the white space before it, once per worker."""
 
@@ -185,22 +181,27 @@ class UnigramEncoder(PieceEncoder):
         self._forget()
 
     def _pieces(self, part: np.ndarray, at: np.ndarray) -> np.ndarray:
-        return _word_starts(part, at)
+        """Where words start, each with the white space before it."""
+        opens = np.zeros(len(part) + 1, bool)
+        opens[1:-1] = (part[1:] == 32) & (part[:-1] != 32)
+        opens[at] = True
+        return np.flatnonzero(opens[:-1])
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
-        return best_pieces([w.encode() for w in words], self.trie, self.pieces.scores, self.pieces.bytes_from)
+        """The pieces of each word; a few words at a time, as the work arrays take many times their bytes."""
+        data, out = [w.encode() for w in words], []
+        for first in range(0, len(data), BLOCK_WORDS):
+            out += best_pieces(data[first : first + BLOCK_WORDS], self.trie, self.pieces.scores, self.pieces.bytes_from)
+        return out
 
 
 _encoder: list[UnigramEncoder] = []
 
 
 def _worker_encoder(pieces: Pieces) -> UnigramEncoder:
-    """The encoder of this Python worker; with other scores it keeps its trie and forgets its words."""
-    if not _encoder or _encoder[0].pieces.pieces != pieces.pieces:
+    """The encoder of this Python worker, kept from task to task."""
+    if not _encoder or _encoder[0].pieces.pieces != pieces.pieces or not np.array_equal(_encoder[0].pieces.scores, pieces.scores):
         _encoder[:] = [UnigramEncoder(pieces)]
-    elif not np.array_equal(_encoder[0].pieces.scores, pieces.scores):
-        _encoder[0].pieces = pieces
-        _encoder[0]._forget()
     return _encoder[0]
 
 
@@ -211,57 +212,14 @@ def _spaced(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         yield first, pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts, pa.scalar(" ", pa.large_string())))
 
 
-def estimate_scores(texts: DataFrame, pieces: Pieces) -> Pieces:
-    """The pieces with the log of their probability in all ``texts``, a table of one column.
-
-    Every distinct word is encoded with the scores so far and its pieces are
-    counted as often as the word occurs, ROUNDS times. The first time, words
-    are cut into as few pieces as possible, and of these into the first ranked.
-    """
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, spaced in (s for batch in batches for s in _spaced(batch.column(0))):
-            data, offsets = text_buffers(spaced)
-            for i, j in slices(offsets, 1 << 20):
-                part = data[offsets[i] : offsets[j]]
-                starts = _word_starts(part, offsets[i : j + 1] - offsets[i])
-                ends = np.append(starts[1:], len(part))
-                _, where, n = np.unique(range_hashes(part, starts, ends), return_index=True, return_counts=True)
-                text = part.tobytes()
-                words = [text[a:b] for a, b in zip(starts[where].tolist(), ends[where].tolist())]
-                yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(n, pa.int64())], ["word", "n"])
-
-    counted = texts.mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = Scratch(texts.sparkSession, "piece-scores").write(counted, "words")
-    size = len(pieces.pieces)
-    pieces = replace(pieces, scores=pieces.scores * 1e-7 - 1)
-    for _ in range(ROUNDS):
-
-        def count_pieces(batches: Iterator[pa.RecordBatch], pieces: Pieces = pieces) -> Iterator[pa.RecordBatch]:
-            trie, total = _worker_encoder(pieces).trie, np.zeros(size)
-            for batch in batches:
-                found = best_pieces(batch.column(0).to_pylist(), trie, pieces.scores, pieces.bytes_from)
-                ids = np.fromiter(chain.from_iterable(found), np.int64)
-                total += np.bincount(ids, np.repeat(batch.column(1).to_numpy(), [len(f) for f in found]), size)
-            used = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used].astype(np.int64))], ["piece", "n"])
-
-        found = words.mapInArrow(count_pieces, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.full(size, 0.5)  # a piece not seen is rarer than one seen once
-        counts[found["piece"].to_numpy()] += found["n"].to_numpy()
-        pieces = replace(pieces, scores=np.log(counts / counts.sum()))
-    return pieces
-
-
 def encode_pieces(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The id column and ``ids``, the pieces of every whole text as little-endian unsigned 32-bit integers.
 
     A text is encoded with a space before it. Null and empty texts have no ids.
-    If the model has no log scores, they are estimated from all texts of ``docs``.
+    A text's ids do not depend on the other texts.
     """
     ship_package(docs.sparkSession)
     pieces = read_pieces(model_path)
-    if pieces.ranked:
-        pieces = estimate_scores(docs.select(text_column), pieces)
     docs = docs.select(id_column, text_column)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
