@@ -40,16 +40,18 @@ class PieceEncoder:
 
     ``lower``: the tokenizer puts text in NFC, lower-cases it and drops white
     space, so that pieces which differ only in the case of A-Z have the same
-    ids; otherwise it leaves text as it is. Strings of special tokens in a
-    text are ordinary text.
+    ids; otherwise it leaves text as it is. A text that holds the string of a
+    special token is encoded in one piece and gets that token's id there.
     """
 
+    specials: tuple[bytes, ...] = ()
+
     def __init__(self, tokenizer_json: str, lower: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.specials = tuple(t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values())
         self.lower = lower
         self._forget()
 
@@ -101,6 +103,17 @@ class PieceEncoder:
             ids[k] = e.ids
         return ids
 
+    def _hold_specials(self, folded: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Which documents hold the string of a special token, in upper or lower case."""
+        data, held = folded.tobytes() if self.specials else b"", np.zeros(len(at) - 1, bool)
+        for token in self.specials:
+            found = data.find(token)
+            while found >= 0:
+                k = int(np.searchsorted(at, found, "right")) - 1
+                held[k] = True
+                found = data.find(token, int(at[k + 1]))
+        return held
+
     def encode(self, texts: pa.Array) -> Iterator[Ids]:
         """The ids of every whole text, some documents at a time; a null text has none."""
         data, offsets = text_buffers(texts)
@@ -108,8 +121,8 @@ class PieceEncoder:
             part, at = data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
             starts = self._pieces(part, at)
             ends = np.append(starts[1:], len(part))
-            folded = fold_case(part) if self.lower else part
-            hashes = range_hashes(folded, starts, ends)
+            folded = fold_case(part)
+            hashes = range_hashes(folded if self.lower else part, starts, ends)
             entry = self.index.find(hashes)
             if len(new := np.flatnonzero(entry < 0)):
                 self._learn(part, hashes[new], starts[new], ends[new])
@@ -122,10 +135,9 @@ class PieceEncoder:
             ids = self.flat[np.repeat(self.start[entry] - sums[:-1], length) + np.arange(sums[-1])]
             of = np.searchsorted(starts, at)
             counts = np.diff(sums[of])
-            if self.joins[entry].any():
-                yield self._whole(i, part, at, ids, counts, np.diff(np.concatenate([[0], np.cumsum(self.joins[entry])])[of]) > 0)
-            else:
-                yield Ids(i, counts, ids)
+            whole = np.diff(np.concatenate([[0], np.cumsum(self.joins[entry])])[of]) > 0
+            whole |= self._hold_specials(folded, at)
+            yield self._whole(i, part, at, ids, counts, whole) if whole.any() else Ids(i, counts, ids)
 
     def _whole(self, first: int, part: np.ndarray, at: np.ndarray, ids: np.ndarray, counts: np.ndarray, again: np.ndarray) -> Ids:
         """Encode the documents marked in ``again`` in one piece."""
