@@ -17,17 +17,21 @@ from pyspark.sql import DataFrame
 
 from delaywatch.session import ship_package
 
-#: A comment, a declaration or a tag; quoted attribute values may hold ">".
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_ATTRIBUTE = re.compile(r"\b(class|id|role|style)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true", re.I)
+#: A comment, a declaration or a tag. Only a value that begins with a quote may hold ">"; what is never closed reaches to
+#: the page's end, so that every match moves on and the page is read once.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)
+    |<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)(?:>|\Z)""", re.S | re.X)
+#: An attribute's name, and its value in double, single or no quotes.
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]++)))?+""")
+_INVISIBLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.I)
 
 #: Elements whose content is not markup.
 _RAW = frozenset("script style textarea title noscript iframe xmp noembed noframes".split())
 #: Elements without content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are never part of the main text.
-_ASIDE = frozenset("nav header footer aside form button select option dialog template svg canvas object audio video "
+_ASIDE = frozenset("nav header footer aside button select option dialog template svg canvas object audio video "
                    "menu datalist fieldset head script style textarea title noscript iframe xmp noembed noframes".split())
 #: Elements that begin and end a block of text.
 _BLOCK = frozenset("address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure "
@@ -49,6 +53,8 @@ _SURROUNDING = frozenset(
     "cookies consent disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices "
     "notification overlay pagination pager popup promo promotion promoted recommended related replies reply respond search "
     "share sharing sidebar signup skip social sponsor sponsored subscribe subscription tags toolbar widget".split())
+#: Those that mark reader comments.
+_REPLIES = frozenset("comment comments disqus replies reply respond".split())
 #: Words that such a name may also have, as in "comment-list"; any other word, as in "has-sidebar", gives it another meaning.
 _PLACES = frozenset("area bar block bottom box container inner item items left link links list main page primary right secondary "
                     "section site top wrap wrapper".split())
@@ -57,57 +63,68 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MAIN = frozenset("html body article main".split())
 #: Characters from which on text outside p and pre counts as a paragraph.
 _PARAGRAPH = 80
+#: Elements nested deeper than this are siblings, as in browsers, which bounds every walk up the tree.
+_DEPTH = 256
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "skipped", "named", "points", "length", "linked")
+    __slots__ = ("tag", "parent", "depth", "links", "skipped", "named", "replies", "points", "length", "linked")
 
-    def __init__(self, tag: str, parent: _Element | None, skipped: bool, named: int = 0):
+    def __init__(self, tag: str, parent: _Element | None, skipped: bool, named: int = 0, replies: bool = False):
         self.tag, self.parent, self.skipped = tag, parent, skipped
-        self.named = named  # where the element's content starts, if its name marks it as surroundings
+        self.depth = parent.depth + 1 if parent else 0
+        self.links = parent.links + (tag == "a") if parent and tag not in _BLOCK else 0  # around text here, within its block
+        self.named = named  # where the element's content starts, if it is marked as surroundings
+        self.replies = replies or bool(parent and parent.replies)
         self.points, self.length, self.linked = 0.0, 0, 0
 
 
-def _marks(attributes: str) -> tuple[bool, bool]:
-    """Whether an element's attributes hide it, and whether a whole name among them marks it as surroundings."""
-    if not attributes or attributes.isspace():
-        return False, False
-    hidden, named = bool(_HIDDEN.search(attributes)), False
+def _marks(attributes: str) -> tuple[bool, bool, bool]:
+    """Whether an element's attributes hide it, and whether a whole name among them marks it as surroundings or as comments."""
+    hidden = named = replies = False
     for attribute, *values in _ATTRIBUTE.findall(attributes):
-        value = "".join(values)
-        if attribute.lower() == "style":
-            hidden = hidden or bool(re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I))
-            continue
-        for name in value.split():
-            words = {w.lower() for w in _NAME_WORDS.findall(name)}
-            named = named or bool(words & _SURROUNDING) and words <= _SURROUNDING | _PLACES
-    return hidden, named
+        attribute, value = attribute.lower(), "".join(values)
+        if attribute == "style":
+            hidden = hidden or bool(_INVISIBLE.search(value))
+        elif attribute == "hidden" or attribute == "aria-hidden" and value.lower() == "true":
+            hidden = True
+        elif attribute in ("class", "id", "role"):
+            for name in value.split():
+                words = {w.lower() for w in _NAME_WORDS.findall(name)}
+                if words & _SURROUNDING and words <= _SURROUNDING | _PLACES:
+                    named, replies = True, replies or bool(words & _REPLIES)
+    return hidden, named, replies
 
 
 def _wrappers(page: str) -> set[int]:
-    """Where elements start that are named like surroundings but hold most of the page's paragraph text."""
-    total, held = 0, Counter()
+    """Where elements start that are marked as surroundings but hold most of the page's paragraph text.
+
+    Comments don't count, however long, unless the page has no other paragraph.
+    """
+    held = {False: Counter(), True: Counter()}  # by whether the text is a comment; 0 is the whole page
     for element, text, linked in _blocks(page, None):
         while element.parent and element.tag not in _BLOCK:
             element = element.parent
         if element.tag in ("p", "pre") or len(text) >= _PARAGRAPH:
-            total += len(text) - linked
+            sums = held[element.replies]
+            sums[0] += len(text) - linked
             while element:
                 if element.named:
-                    held[element.named] += len(text) - linked
+                    sums[element.named] += len(text) - linked
                 element = element.parent
-    return {at for at, n in held.items() if 2 * n > total}
+    sums = held[not held[False][0]]
+    return {at for at, n in sums.items() if 2 * n > sums[0]}
 
 
 def _blocks(page: str, wrappers: Container[int] | None) -> Iterator[tuple[_Element, str, int]]:
     """The page's blocks of text outside its surroundings: innermost element, text, characters in links.
 
-    Elements named like surroundings are left out unless they start at one of
+    Elements marked as surroundings by a name, and forms, are left out unless they start at one of
     ``wrappers``; with None, all of them stay.
     """
     root = here = _Element("", None, False)
     texts: list[str] = []
-    linked = links = at = 0
+    linked = at = 0
     owner = root
 
     def close() -> Iterator[tuple[_Element, str, int]]:
@@ -125,7 +142,7 @@ def _blocks(page: str, wrappers: Container[int] | None) -> Iterator[tuple[_Eleme
             if not texts:
                 owner = here
             texts.append(text)
-            if links:
+            if here.links:
                 linked += len(text.strip())
         if not found:
             break
@@ -156,21 +173,16 @@ def _blocks(page: str, wrappers: Container[int] | None) -> Iterator[tuple[_Eleme
                     here = element.parent
             if tag in _VOID:
                 continue
-            hidden, named = _marks(attributes)
-            named = named and tag not in _MAIN
+            hidden, named, replies = _marks(attributes) if attributes else (False, False, False)
+            named = (named or tag == "form") and tag not in _MAIN
             skipped = (here.skipped or tag in _ASIDE or hidden and tag not in ("html", "body")
                        or named and wrappers is not None and at not in wrappers)
             if tag in _RAW:
-                stop = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
+                stop = re.compile(rf"</{tag}\b[^>]*+(?:>|\Z)", re.I).search(page, at)
                 at = stop.end() if stop else len(page)
                 continue
             if not attributes.endswith("/") or tag in _BLOCK or tag == "a":
-                here = _Element(tag, here, skipped, at if named else 0)
-        links = 0
-        element = here
-        while element.parent and element.tag not in _BLOCK:
-            links += element.tag == "a"
-            element = element.parent
+                here = _Element(tag, here if here.depth < _DEPTH else here.parent, skipped, at if named else 0, replies and named)
     yield from close()
 
 
