@@ -13,6 +13,7 @@ from delaywatch.llm.banded_pairs import bits_shared, linked_items, sketches
 from delaywatch.llm.cells import map_groups, meet
 from delaywatch.llm.components import connected_components
 from delaywatch.llm.scratch import Scratch
+from delaywatch.llm.sieve import rows_with_ids
 from delaywatch.llm.words import Words, distinct, mix, words_of
 from delaywatch.session import ship_package
 
@@ -169,8 +170,8 @@ def near_duplicate_documents(docs: DataFrame, n: int = 5, least_percent: int = 8
     def verify(pairs: DataFrame) -> DataFrame:
         """The pairs that share enough of all their n-grams."""
         pairs = scratch.write(pairs, f"unverified-{len(scratch.made)}")
-        found = scratch.write(texts.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"]),
-                              f"texts-{len(scratch.made)}")
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        found = scratch.write(rows_with_ids(texts, ids, "id").dropDuplicates(["id"]), f"texts-{len(scratch.made)}")
         of = {c: found.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"}
         return pairs.join(of["a"], "a").join(of["b"], "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
@@ -192,7 +193,7 @@ def near_duplicate_documents(docs: DataFrame, n: int = 5, least_percent: int = 8
         """Links among documents that many pairs connect: each text is sent to a few cells, and a matrix product compares all in a cell."""
         families = scratch.write(connected_components(pairs, scratch, "families"), "families")
         cells = meet(families, ["component"], "node", CELL_ROWS).select("cell", "node")
-        found = texts.join(families.select(F.col("node").alias("id")), "id", "left_semi").dropDuplicates(["id"]).withColumnRenamed("id", "node")
+        found = rows_with_ids(texts, families.select(F.col("node").alias("id")), "id").dropDuplicates(["id"]).withColumnRenamed("id", "node")
         return map_groups(cells.join(found, "node"), "cell", compare_cells, "a long, b long").where("a != b")
 
     reached = linked_items(incidence, verify, bits_shared(least_percent / 100), least_percent / 100, scratch, verify_crowds)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from delaywatch.llm.shingle_join import near_duplicate_documents
+from delaywatch.llm.sieve import rows_with_ids
 
 
 def grams(text, n):
@@ -45,3 +46,11 @@ def test_matches_all_pairs(spark, n, percent):
     assert len(found) == len(texts) + 1 and len(links) > 1000
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(expected))
     assert all(r.n_shingles == len(grams(texts[r.doc_id], n)) for r in found)
+
+
+def test_rows_are_selected_by_id(spark):
+    rows = spark.createDataFrame([(i % 500 - 100, f"row {i}") for i in range(1000)] + [(None, "no id")], "id long, text string")
+    ids = spark.createDataFrame([(i,) for i in [*range(-100, 400, 7), 3, 3, 5000]], "id long")
+    found = sorted(r.text for r in rows_with_ids(rows, ids, "id").collect())
+    wanted = {*range(-100, 400, 7), 3}
+    assert found == sorted(f"row {i}" for i in range(1000) if i % 500 - 100 in wanted)
