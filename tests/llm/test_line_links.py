@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from delaywatch.llm import banded_pairs
-from delaywatch.llm.line_duplicates import duplicate_lines
+from delaywatch.llm.line_duplicates import HASHES_APART, _bands, duplicate_lines
 
 LETTERS = list("abcdefghijklmnopqrstuvwxyz     ")
 
@@ -60,3 +60,15 @@ def test_crowds_of_near_copies(spark, monkeypatch, part):
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").withColumn("line", F.lit("a clashing name"))
     kept = {r.doc_id: r.kept_doc for r in duplicate_lines(docs).collect()}
     assert sum(kept[i] == group[i] for i in kept) >= 0.98 * len(lines)
+
+
+def test_sketches_tell_unlike_lines_apart():
+    """Made-up lines of the same few words, which share a quarter of their shingles: hardly a pair is left to compare by text."""
+    random = np.random.default_rng(13)
+    words = ["".join(random.choice(LETTERS[:26], 6)) for _ in range(150)]
+    lines = [" ".join(random.choice(words, 60)) for _ in range(300)]
+    text, ends = np.frombuffer("".join(lines).encode(), np.uint8), np.cumsum([len(x) for x in lines])
+    _, _, sketch, size = _bands(text, np.append(0, ends[:-1]), ends)
+    sketch = np.atleast_2d(sketch).view(np.uint64)
+    a, _ = banded_pairs._similar(sketch, size, 64 - HASHES_APART, 0.8, None)
+    assert len(a) < 10
