@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from delaywatch.llm import banded_pairs
 from delaywatch.llm.line_duplicates import HASHES_APART, _bands, duplicate_lines
+from delaywatch.llm.scratch import Scratch
 
 LETTERS = list("abcdefghijklmnopqrstuvwxyz     ")
 
@@ -72,3 +73,13 @@ def test_sketches_tell_unlike_lines_apart():
     sketch = np.atleast_2d(sketch).view(np.uint64)
     a, _ = banded_pairs._similar(sketch, size, 64 - HASHES_APART, 0.8, None)
     assert len(a) < 10
+
+
+def test_large_bands_lose_no_link(spark):
+    """A band that comes in several batches: its first and last items are equal, all others unlike."""
+    n = 25_000
+    sketch = np.random.default_rng(14).integers(-(1 << 63), (1 << 63) - 1, n)
+    sketch[n - 5] = sketch[500]
+    items = spark.createDataFrame([(7, i, int(x), 10, 1) for i, x in enumerate(sketch)], "band long, id long, sketch long, size int, need int")
+    found = banded_pairs.linked_items(items, lambda pairs: pairs, 60, 0.8, Scratch(spark, "large-band")).collect()
+    assert {(r.node, r.component) for r in found} == {(500, 500), (n - 5, 500)}
