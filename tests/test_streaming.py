@@ -56,6 +56,23 @@ def test_filtered_row_closes_window(spark, tmp_path):
     assert [(r.window_start.day, r.avg_delay) for r in got.collect()] == [(1, 10.0)]
 
 
+def test_small_files_keep_little_state(spark, tmp_path):
+    """Every file reads and writes each part of the state, so their number does not follow the session's setting."""
+    drops, key = Drops(str(tmp_path / "drops")), "spark.sql.shuffle.partitions"
+    drops.add(_row(1, 6, 10), _row(1, 7, 20, "Queens"))
+    drops.add(_row(2, 6, 5))
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        got = fs.stream_file_borough_delay(spark, drops.folder, str(tmp_path / "run")).collect()
+        assert spark.conf.get(key) == "7"
+    finally:
+        spark.conf.set(key, before)
+    assert sorted((r.boro, r.avg_delay) for r in got) == [("Bronx", 10.0), ("Queens", 20.0)]
+    parts = [p for p in os.listdir(tmp_path / "run" / "checkpoint" / "state" / "0") if p.isdigit()]
+    assert len(parts) == fs.STATE_PARTITIONS
+
+
 def _golden_lines():
     ordered = sorted(GOLDEN)
     lines = [make_line(reason=r, time=t, boro=b, company=c, delay=d) for t, r, b, c, d in ordered]
