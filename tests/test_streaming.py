@@ -6,7 +6,7 @@ import time
 import pytest
 
 from delaywatch.streaming import files as fs
-from delaywatch.streaming.reports import read_report_lines
+from delaywatch.streaming.reports import EpochWriter, read_report_lines, read_report_output
 from tests.conftest import make_line
 from tests.test_reports_golden import GOLDEN
 
@@ -73,6 +73,17 @@ def test_small_files_keep_little_state(spark, tmp_path):
     assert len(parts) == fs.STATE_PARTITIONS
 
 
+@pytest.mark.parametrize("small", [True, False])
+def test_windows_of_a_micro_batch_are_finished_in_one_part(spark, tmp_path, small):
+    """Both outputs are written from one part of finished rows, without another shuffle for each."""
+    closed = spark.sql("SELECT timestamp_seconds(id * 86400) AS window_start, 'Bronx' AS boro, double(id) AS avg_delay FROM range(0, 20, 1, 5)")
+    EpochWriter("borough", str(tmp_path), small=small)(closed, 3)
+    assert len([f for f in os.listdir(tmp_path / "rows" / "epoch=3") if f.endswith(".parquet")]) == 1
+    assert read_report_output(spark, str(tmp_path), "borough").exceptAll(closed).isEmpty()
+    lines = [r.line for r in read_report_lines(spark, str(tmp_path)).collect()]
+    assert len(lines) == 20 and lines == sorted(lines)
+
+
 def _golden_lines():
     ordered = sorted(GOLDEN)
     lines = [make_line(reason=r, time=t, boro=b, company=c, delay=d) for t, r, b, c, d in ordered]
