@@ -83,3 +83,10 @@ def test_large_bands_lose_no_link(spark):
     items = spark.createDataFrame([(7, i, int(x), 10, 1) for i, x in enumerate(sketch)], "band long, id long, sketch long, size int, need int")
     found = banded_pairs.linked_items(items, lambda pairs: pairs, 60, 0.8, Scratch(spark, "large-band")).collect()
     assert {(r.node, r.component) for r in found} == {(500, 500), (n - 5, 500)}
+
+
+def test_repeated_words_make_no_line_longer(spark):
+    """A line has few distinct shingles however often it repeats a word, so lines of unequal length may hold the same."""
+    lines = ["na " * 8, "na " * 40, "quite another line of text", "na " * 200]
+    found = duplicate_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.kept_doc for r in found} == {0: 0, 1: 0, 2: 2, 3: 0}
