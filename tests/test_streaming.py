@@ -84,6 +84,20 @@ def test_windows_of_a_micro_batch_are_finished_in_one_part(spark, tmp_path, smal
     assert len(lines) == 20 and lines == sorted(lines)
 
 
+CLOSED = {
+    "companies": ("company", "id AS n_mechanical, 0L AS n_traffic, 0L AS n_other", ["19", "18", "17", "16", "15"]),
+}
+
+
+@pytest.mark.parametrize("report", CLOSED)
+def test_one_task_ranks_windows_across_parts_of_state(spark, tmp_path, report):
+    key, counts, first = CLOSED[report]
+    closed = spark.sql(f"SELECT timestamp'2015-09-01' AS window_start, string(id) AS {key}, {counts} FROM range(0, 20, 1, 5)")
+    EpochWriter(report, str(tmp_path), small=True)(closed, 0)
+    rows = read_report_output(spark, str(tmp_path), report).orderBy("rank").collect()
+    assert [r[key] for r in rows if report == "companies" or r.slot == "AM"] == first
+
+
 def _golden_lines():
     ordered = sorted(GOLDEN)
     lines = [make_line(reason=r, time=t, boro=b, company=c, delay=d) for t, r, b, c, d in ordered]
