@@ -86,6 +86,7 @@ def test_windows_of_a_micro_batch_are_finished_in_one_part(spark, tmp_path, smal
 
 CLOSED = {
     "companies": ("company", "id AS n_mechanical, 0L AS n_traffic, 0L AS n_other", ["19", "18", "17", "16", "15"]),
+    "reasons": ("reason", "id AS am_count, 0L AS pm_count", ["19", "18", "17"]),
 }
 
 
