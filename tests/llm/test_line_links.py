@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from delaywatch.llm import banded_pairs
-from delaywatch.llm.line_duplicates import HASHES_APART, _bands, duplicate_lines
+from delaywatch.llm.line_duplicates import HASHES_APART, _bands, drop_duplicate_lines, duplicate_lines
 from delaywatch.llm.scratch import Scratch
 
 LETTERS = list("abcdefghijklmnopqrstuvwxyz     ")
@@ -90,3 +90,11 @@ def test_repeated_words_make_no_line_longer(spark):
     lines = ["na " * 8, "na " * 40, "quite another line of text", "na " * 200]
     found = duplicate_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.kept_doc for r in found} == {0: 0, 1: 0, 2: 2, 3: 0}
+
+
+def test_lines_of_repeated_words_are_dropped(spark):
+    """Documents lose a line that says the same as an earlier one at another length, also among many such lines."""
+    texts = [f"{k} is a line of its own, number {k * 7919}\n" + "na " * (8 * 2**(k % 6)) for k in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in drop_duplicate_lines(docs).collect()}
+    assert [k for k, text in left.items() if "na na" in text] == [0]
