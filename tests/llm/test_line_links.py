@@ -1,11 +1,12 @@
 """Near-duplicate lines against the Jaccard similarity of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from delaywatch.llm import banded_pairs
-from delaywatch.llm.line_duplicates import HASHES_APART, _bands, drop_duplicate_lines, duplicate_lines
+from delaywatch.llm.line_duplicates import HASHES_APART, _bands, _lines_of, _sets_of, drop_duplicate_lines, duplicate_lines
 from delaywatch.llm.scratch import Scratch
 
 LETTERS = list("abcdefghijklmnopqrstuvwxyz     ")
@@ -98,3 +99,15 @@ def test_lines_of_repeated_words_are_dropped(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     left = {r.doc_id: r.text for r in drop_duplicate_lines(docs).collect()}
     assert [k for k, text in left.items() if "na na" in text] == [0]
+
+
+def test_sizes_and_shared_shingles_of_odd_texts():
+    """Short, empty and multi-byte texts, made up for the test, against plain sets of characters."""
+    texts = ["", "a", "", "abc", "abcd", "é\U0001f600ß", "éü\U0001f600abab", "ababababab", "日本語文字列日本語文字列", "x"]
+    plain = [{t[i : i + 4] for i in range(len(t) - 3)} for t in texts]
+    of = _sets_of(pa.array(texts)) >> np.uint64(44)
+    assert np.bincount(of.astype(np.int64), minlength=len(texts)).tolist() == [len(x) for x in plain]
+    _, _, first, last, _, part = next(_lines_of(pa.array(["\n".join(texts)])))
+    long, bands, sketch, size = _bands(part, first, last)
+    assert size.tolist() == [len(x) for x in plain if x]
+    assert len(long) == len(bands) == len(sketch[0]) == len(size)
